@@ -1,7 +1,52 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state, keyed by job name."""
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+
+Each ``<job>.sql`` file in this folder answers the job of the same name over views named
+after the landed tables.  Files may use the placeholders below for the parsed logs, so
+the JSON and local-day rules are written once:
+
+* ``@REG@``   - register_log with local_day, uid, platform and os.
+* ``@LOGIN@`` - login_log with local_day and uid.
+
+The SQL is an independent statement of each job's result, used to test the Spark jobs.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+# Seconds east of UTC of the reporting zone (Asia/Singapore, UTC+8, no daylight saving).
+REPORTING_OFFSET_SECONDS = 8 * 3600
+
+
+def _scalar(key: str) -> str:
+    return (
+        f"CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' "
+        f"AND json_type(data, '$.{key}') NOT IN ('NULL', 'OBJECT', 'ARRAY') "
+        f"THEN json_extract_string(data, '$.{key}') END"
+    )
+
+
+LOCAL_DAY_SQL = (
+    f"(DATE '1970-01-01' + CAST(floor((epoch(time) + {REPORTING_OFFSET_SECONDS}) / 86400) AS INTEGER))"
+)
+
+PARSED_REGISTER_SQL = f"""(SELECT time, game_name, data, load_time, local_day, uid, platform,
+        CASE platform WHEN 'android' THEN 'gp' WHEN 'ios' THEN 'ios' END AS os
+   FROM (SELECT time, game_name, data, load_time, {LOCAL_DAY_SQL} AS local_day,
+                {_scalar('uid')} AS uid, {_scalar('platform')} AS platform
+           FROM register_log) r0)"""
+
+PARSED_LOGIN_SQL = f"""(SELECT time, game_name, data, load_time, {LOCAL_DAY_SQL} AS local_day,
+        {_scalar('uid')} AS uid
+   FROM login_log)"""
+
+
+def expand(sql: str) -> str:
+    return sql.replace("@REG@", PARSED_REGISTER_SQL).replace("@LOGIN@", PARSED_LOGIN_SQL)
+
 
 def all_oracles() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL, for every job with a reference statement."""
+    return {p.stem: expand(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
