@@ -6,6 +6,9 @@ the JSON and local-day rules are written once:
 
 * ``@REG@``   - register_log with local_day, uid, platform and os.
 * ``@LOGIN@`` - login_log with local_day and uid.
+* ``@INGEST@`` - the daily ingest's staging rows for every insight day.
+* ``@STAGING@`` - ads_staging with every insight day replaced by its ingest rows.
+* ``@FACT@``  - the typed cost fact of ``@STAGING@``.
 
 The SQL is an independent statement of each job's result, used to test the Spark jobs.
 """
@@ -43,8 +46,71 @@ PARSED_LOGIN_SQL = f"""(SELECT time, game_name, data, load_time, {LOCAL_DAY_SQL}
    FROM login_log)"""
 
 
+# Unicode word characters, as Java's \\w under UNICODE_CHARACTER_CLASS.
+_UWORD = r"[\p{L}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}]"
+CAMPAIGN_OS_SQL = f"lower(nullif(regexp_extract(campaign_name, '^({_UWORD}+)-', 1), ''))"
+CAMPAIGN_GAME_SQL = (
+    "CASE lower(nullif(regexp_extract(campaign_name, '-([A-Za-z0-9_]+)-', 1), '')) "
+    "WHEN 'mosbrook' THEN 'mossbrook' "
+    "ELSE lower(nullif(regexp_extract(campaign_name, '-([A-Za-z0-9_]+)-', 1), '')) END"
+)
+
+
+def _int_text(field: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(a.\"{field}\", '^\\s*[+-]?[0-9]+\\s*$') "
+        f"THEN TRY_CAST(trim(a.\"{field}\") AS BIGINT) END"
+    )
+
+
+INSTALL_SQL = f"""CASE WHEN a IS NULL THEN ''
+     WHEN setting = '1d_view_1d_click' THEN CAST(
+          CASE WHEN {_int_text('1d_click')} IS NOT NULL AND {_int_text('1d_view')} IS NOT NULL
+               THEN {_int_text('1d_click')} + {_int_text('1d_view')}
+               ELSE coalesce({_int_text('1d_click')}, {_int_text('1d_view')}) END AS VARCHAR)
+     WHEN setting = '1d_click' THEN coalesce(CAST({_int_text('1d_click')} AS VARCHAR), '')
+     WHEN setting = 'skan' THEN CAST({_int_text('skan_click')} AS VARCHAR)
+     ELSE '0' END"""
+
+_COPIED = ["campaign_name", "adset_name", "age", "gender", "date_start", "date_stop", "spend", "impressions", "reach", "clicks"]
+
+INGEST_SQL = f"""(SELECT DISTINCT date_start AS imp_date,
+        {", ".join(f"coalesce({c}, '') AS {c}" for c in _COPIED[:2])},
+        {CAMPAIGN_OS_SQL} AS os,
+        {", ".join(f"coalesce({c}, '') AS {c}" for c in _COPIED[2:])},
+        {INSTALL_SQL} AS install
+   FROM (SELECT p.*, list_filter(p.actions, lambda x: contains(x.action_type, 'mobile_app_install'))[1] AS a
+           FROM (SELECT i.*, l.attribution_setting AS setting
+                   FROM ad_insights i JOIN ad_list l ON i.ad_name = l.ad_name
+                  WHERE i.date_start = i.date_stop) p) q)"""
+
+STAGING_SQL = f"""(SELECT imp_date, campaign_name, adset_name, os, age, gender, date_start, date_stop, spend,
+        impressions, reach, clicks, install FROM ads_staging
+  WHERE imp_date NOT IN (SELECT imp_date FROM {INGEST_SQL} g)
+  UNION ALL SELECT * FROM {INGEST_SQL} h)"""
+
+
+def _metric(c: str) -> str:
+    return f"CAST(CASE WHEN {c} = '' THEN '0' ELSE {c} END AS DECIMAL(38, 9))"
+
+
+def fact_sql(staging: str) -> str:
+    return f"""(SELECT CAST(imp_date AS DATE) AS dtstatdate, campaign_name, {CAMPAIGN_GAME_SQL} AS game_name, os, age,
+        gender, {", ".join(f"{_metric(c)} AS {c}" for c in ["impressions", "reach", "clicks", "install", "spend"])}
+   FROM {staging} s)"""
+
+
 def expand(sql: str) -> str:
-    return sql.replace("@REG@", PARSED_REGISTER_SQL).replace("@LOGIN@", PARSED_LOGIN_SQL)
+    return (
+        sql.replace("@REG@", PARSED_REGISTER_SQL)
+        .replace("@LOGIN@", PARSED_LOGIN_SQL)
+        .replace("@FACT@", fact_sql(STAGING_SQL))
+        .replace("@STAGING@", STAGING_SQL)
+        .replace("@INGEST@", INGEST_SQL)
+        .replace("@CAMPAIGN_OS@", CAMPAIGN_OS_SQL)
+        .replace("@CAMPAIGN_GAME@", CAMPAIGN_GAME_SQL)
+        .replace("@INSTALL@", INSTALL_SQL)
+    )
 
 
 def all_oracles() -> dict[str, str]:
