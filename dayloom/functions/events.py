@@ -67,8 +67,10 @@ def json_scalar(data: Column | str, key: str) -> Column:
     raw = F.get_json_object(d, f"$.{key}")
     looks_nested = raw.startswith("{") | raw.startswith("[")
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(d), f"$.{key}", "variant"))
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(looks_nested & F.coalesce(nested, F.lit(False)), F.lit(None).cast("string")).otherwise(raw)
+    nested = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+    # Nested CASE branches are evaluated lazily, so the variant parse runs only for the
+    # rare values that start with a bracket.
+    return F.when(looks_nested, F.when(nested, F.lit(None).cast("string")).otherwise(raw)).otherwise(raw)
 
 
 def is_json_object(data: Column | str) -> Column:
