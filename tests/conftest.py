@@ -1,14 +1,10 @@
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-sys.path.insert(0, str(Path(__file__).resolve().parent))
-
-from dayloom.session import build_session  # noqa: E402
+from dayloom.session import build_session
 
 
 def data_root() -> Path:
