@@ -86,12 +86,13 @@ def cost_fact(staging: DataFrame, aliases: dict[str, str] | None = None) -> Data
     )
 
 
-def export_rows(lines: DataFrame) -> DataFrame:
+def export_rows(lines: DataFrame, keep_file: bool = False) -> DataFrame:
     """Staging rows from CSV export lines: nine columns picked by header name.
 
     The ad name fills campaign_name and adset_name, the report start fills imp_date and
     date_start, clicks is '', os is the word after the ad name's first '- '.  Values stay
-    text; blank cells become NULL.  Nothing is de-duplicated.
+    text; blank cells become NULL.  Nothing is de-duplicated.  ``keep_file`` adds the
+    source file name as a last column.
     """
     parsed = cx.parse_exports(lines)
     name = cx.blank_to_null(cx.field(cx.AD_NAME))
@@ -110,6 +111,7 @@ def export_rows(lines: DataFrame) -> DataFrame:
         cx.blank_to_null(cx.field(cx.REACH)).alias("reach"),
         F.lit("").alias("clicks"),
         cx.blank_to_null(cx.field(cx.INSTALLS)).alias("install"),
+        *(["file_name"] if keep_file else []),
     )
 
 
