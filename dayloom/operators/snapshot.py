@@ -38,14 +38,19 @@ def _days(first: dt.date, last: Column | dt.date) -> Column:
     return F.sequence(F.lit(first) if isinstance(first, dt.date) else first, last_c, F.expr("INTERVAL 1 DAY"))
 
 
-def key_histories(events: DataFrame) -> DataFrame:
-    """Per non-NULL key: its first event day and its (day, count) list, sorted by day.
+def daily_counts(events: DataFrame) -> DataFrame:
+    """Events counted per (game_name, os, uid, day), NULL parts included.
 
-    Events are first counted per key and day, so a key holding any share of the log
-    reaches the second grouping as at most one row per day of the range.
+    This is the only pass over the events: both the per-key histories and the rows with
+    a NULL key read this one aggregate, whose shuffle Spark reuses for both.  However
+    hot a key is, it leaves the map side as one row per day and task.
     """
-    daily = events.where(has_key()).groupBy(*KEY, F.col("reg_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    return daily.groupBy(*KEY).agg(
+    return events.groupBy(*KEY, F.col("reg_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def key_histories(daily: DataFrame) -> DataFrame:
+    """Per non-NULL key: its first event day and its (day, count) list, sorted by day."""
+    return daily.where(has_key()).groupBy(*KEY).agg(
         F.min("day").alias("first_day"), F.array_sort(F.collect_list(F.struct("day", "n"))).alias("hist")
     )
 
@@ -57,14 +62,11 @@ def register_range(previous: DataFrame, events: DataFrame, first: dt.date, last:
     ``events`` has (reg_date, game_name, os, uid) with ``reg_date`` the event's local day,
     already limited to the range.  Output columns: dtstatdate, reg_date, game_name, os, uid.
     """
-    prev = previous.select(*STATE_COLUMNS)
-    ev = events.select(*STATE_COLUMNS)
-
-    # Stored copies of a key travel as one row with a count.
-    prev_keyed = prev.where(has_key()).groupBy(*KEY, "reg_date").agg(F.count(F.lit(1)).alias("copies"))
-    hist = key_histories(ev)
-    joined = prev_keyed.join(hist, KEY, "full")
+    # Stored copies of a row travel as one row with a count; so do repeated events.
+    prev = previous.groupBy(*STATE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    daily = daily_counts(events)
 
+    joined = prev.where(has_key()).join(key_histories(daily), KEY, "full")
     carried = F.col("copies").isNotNull()
     rows = joined.select(
         *KEY,
@@ -79,10 +81,14 @@ def register_range(previous: DataFrame, events: DataFrame, first: dt.date, last:
     counted = per_day.withColumn("rows", F.col("copies") * F.coalesce(product, F.lit(1).cast("long")))
     keyed_out = repeat_rows(counted, "rows").select(*OUTPUT_COLUMNS)
 
-    # Rows with a NULL key never match anything: no join, no shuffle, once per day.
+    # Rows with a NULL key never match anything: they skip the join and appear once per
+    # copy and day (stored rows from the first day, events from their own day).
     prev_loose = prev.where(~has_key()).withColumn("dtstatdate", F.explode(_days(first, last)))
-    ev_loose = ev.where(~has_key()).withColumn("dtstatdate", F.explode(_days(F.col("reg_date"), last)))
-    return keyed_out.unionByName(prev_loose.select(*OUTPUT_COLUMNS)).unionByName(ev_loose.select(*OUTPUT_COLUMNS))
+    ev_loose = daily.where(~has_key()).select(
+        F.col("day").alias("reg_date"), *KEY, F.col("n").alias("copies")
+    ).withColumn("dtstatdate", F.explode(_days(F.col("reg_date"), last)))
+    loose = prev_loose.select(*OUTPUT_COLUMNS, "copies").unionByName(ev_loose.select(*OUTPUT_COLUMNS, "copies"))
+    return keyed_out.unionByName(repeat_rows(loose, "copies").select(*OUTPUT_COLUMNS))
 
 
 def seed_rows(previous: DataFrame, events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -94,20 +100,16 @@ def seed_rows(previous: DataFrame, events: DataFrame, first: dt.date, last: dt.d
     """
     prev_keys = previous.where(has_key()).select(*KEY).distinct()
     ev = events.select(*STATE_COLUMNS).where(F.col("reg_date").between(F.lit(first), F.lit(last)))
-    firsts = ev.where(has_key()).groupBy(*KEY).agg(F.min("reg_date").alias("first_day"))
-    new_keys = firsts.join(prev_keys, KEY, "left_anti")
-    counted = (
-        ev.where(has_key())
-        .join(new_keys, KEY)
-        .where(F.col("reg_date") == F.col("first_day"))
-        .groupBy(*KEY, "reg_date")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    daily = daily_counts(ev)
+    firsts = daily.where(has_key()).groupBy(*KEY).agg(
+        F.min_by(F.struct("day", "n"), "day").alias("first")
     )
-    keyed = repeat_rows(counted, "rows")
-    loose = ev.where(~has_key())
-    return keyed.unionByName(loose.select(*STATE_COLUMNS)).select(
-        F.col("reg_date").alias("dtstatdate"), *STATE_COLUMNS
+    new_keys = firsts.join(prev_keys, KEY, "left_anti").select(
+        *KEY, F.col("first.day").alias("reg_date"), F.col("first.n").alias("rows")
     )
+    loose = daily.where(~has_key()).select(*KEY, F.col("day").alias("reg_date"), F.col("n").alias("rows"))
+    both = new_keys.unionByName(loose)
+    return repeat_rows(both, "rows").select(F.col("reg_date").alias("dtstatdate"), *STATE_COLUMNS)
 
 
 def register_day(previous: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
