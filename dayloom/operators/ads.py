@@ -115,6 +115,35 @@ def export_rows(lines: DataFrame, keep_file: bool = False) -> DataFrame:
     )
 
 
+def export_file_rows(exports: DataFrame) -> DataFrame:
+    """Staging rows from export files read with their header (see ``read_export_csv``).
+
+    The same mapping as ``export_rows``; a column the files lack gives NULL.
+    """
+    have = set(exports.columns)
+
+    def cell(name: str):
+        return cx.blank_to_null(F.col(f"`{name}`")) if name in have else F.lit(None).cast("string")
+
+    name = cell(cx.AD_NAME)
+    start = cell(cx.REPORT_START)
+    return exports.select(
+        start.alias("imp_date"),
+        name.alias("campaign_name"),
+        name.alias("adset_name"),
+        os_from_ad_name(name).alias("os"),
+        cell(cx.AGE).alias("age"),
+        cell(cx.GENDER).alias("gender"),
+        start.alias("date_start"),
+        cell(cx.REPORT_END).alias("date_stop"),
+        cell(cx.SPEND).alias("spend"),
+        cell(cx.IMPRESSIONS).alias("impressions"),
+        cell(cx.REACH).alias("reach"),
+        F.lit("").alias("clicks"),
+        cell(cx.INSTALLS).alias("install"),
+    )
+
+
 def rejected_rows(pairs: DataFrame) -> DataFrame:
     """Listed insight pairs a strict ingest rejects, with the reason.
 

@@ -74,3 +74,15 @@ def daily_active_uids(logins: DataFrame) -> DataFrame:
     shuffle carries one row per key and map task, however hot a single account is.
     """
     return logins.select("game_name", "local_day", "uid").distinct()
+
+
+def union_games(sources: dict[str, DataFrame]) -> DataFrame:
+    """One log from per-game logs: each source tagged with its game, then stacked by name.
+
+    Jobs key every join by game, so the games of one tenant run in one plan and never mix.
+    """
+    tagged = [df.withColumn("game_name", F.lit(game)) for game, df in sources.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out

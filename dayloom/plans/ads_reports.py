@@ -21,7 +21,7 @@ from dayloom.functions.names import (
     os_from_campaign,
 )
 from dayloom.operators.ads import ingest, listed_pairs, rejected_rows, replace_staging_days
-from dayloom.operators.events import register_keys
+from dayloom.operators.events import parse_register_events
 from dayloom.operators.snapshot import KEY
 from dayloom.plans.ads_queries import fact_with_insights
 from dayloom.plans.user_queries import WINDOW_FIRST, WINDOW_LAST
@@ -115,13 +115,15 @@ def top_campaigns_by_spend(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def new_keys_per_day(
     spark: SparkSession, tables_dir: str, first: dt.date, last: dt.date, tz: str = DEFAULT_TZ
 ) -> DataFrame:
-    """Distinct non-NULL (game, os, uid) absent from the stored snapshot, counted on their first event day."""
+    """Distinct non-NULL (game, os, uid) absent from the stored snapshot, counted on the
+    local day of their first registration event when that day is in ``first``..``last``."""
     prev = landed.user_reg_prev(spark, tables_dir).where(F.col("uid").isNotNull() & F.col("os").isNotNull())
-    events = register_keys(landed.register_log(spark, tables_dir), first, last, tz)
+    events = parse_register_events(landed.register_log(spark, tables_dir), tz)
     firsts = (
         events.where(F.col("uid").isNotNull() & F.col("os").isNotNull() & F.col("game_name").isNotNull())
         .groupBy(*KEY)
-        .agg(F.min("reg_date").alias("day"))
+        .agg(F.min("local_day").alias("day"))
+        .where(F.col("day").between(F.lit(first), F.lit(last)))
     )
     new = firsts.join(prev.select(*KEY), KEY, "left_anti")
     return new.groupBy("day", "game_name", "os").agg(F.count(F.lit(1)).alias("new_keys"))

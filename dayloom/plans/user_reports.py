@@ -317,8 +317,12 @@ def new_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New registration keys and unusable events per game, os and local day of the window."""
     prev = landed.user_reg_prev(spark, tables_dir).where(F.col("os").isNotNull() & F.col("uid").isNotNull())
     ev = _events(spark, tables_dir)
-    keyed = ev.where(F.col("os").isNotNull() & F.col("uid").isNotNull())
-    firsts = keyed.groupBy(*KEY).agg(F.min("reg_date").alias("local_day"))
+    keyed = _all_events(spark, tables_dir).where(F.col("os").isNotNull() & F.col("uid").isNotNull())
+    firsts = (
+        keyed.groupBy(*KEY)
+        .agg(F.min("reg_date").alias("local_day"))
+        .where(F.col("local_day").between(F.lit(WINDOW_FIRST), F.lit(WINDOW_LAST)))
+    )
     new = (
         firsts.join(prev.select(*KEY).distinct(), KEY, "left_anti")
         .groupBy("game_name", "os", "local_day")

@@ -46,3 +46,44 @@ def ads_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, tables_dir, "ad_export_lines")
+
+
+def read_ad_insights_json(spark: SparkSession, path: str) -> DataFrame:
+    """Ad insights landed as JSON lines (one record per ad, day, age and gender)."""
+    from dayloom.sources.schemas import AD_INSIGHTS
+
+    return spark.read.schema(AD_INSIGHTS).json(path)
+
+
+def read_ad_list_json(spark: SparkSession, path: str) -> DataFrame:
+    """The ad list landed as JSON lines of (ad_name, ad_id, attribution_setting)."""
+    from dayloom.sources.schemas import AD_LIST
+
+    return spark.read.schema(AD_LIST).json(path)
+
+
+# Cell texts an ad-manager export uses for "no value", read as NULL.
+EXPORT_NULL_TOKENS = ["", "N/A", "n/a", "-"]
+
+
+def read_export_csv(spark: SparkSession, path: str, null_tokens: list[str] | None = None) -> DataFrame:
+    """CSV export files as they come from the ad manager: every column as text.
+
+    Quotes are escaped by doubling; a partial schema would bind by position, so all
+    columns are read and picked later by header name.  Cells equal to one of
+    ``null_tokens`` become NULL.
+    """
+    from pyspark.sql import functions as F
+
+    df = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    tokens = EXPORT_NULL_TOKENS if null_tokens is None else null_tokens
+    return df.select(
+        *[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]
+    )

@@ -135,3 +135,29 @@ def test_ingest_replaces_only_its_day(spark, tables_small):
     ads_jobs.ingest_day(wh, ins.where(F.lit(False)), lst, INGEST_DAY)
     assert wh.staging.scan_day(INGEST_DAY.isoformat()).count() == 0
     assert dt.date.fromisoformat(INGEST_DAY.isoformat()) == INGEST_DAY
+
+
+def test_export_files_read_as_csv_match_line_parsing(spark, tmp_path):
+    for name, lines in FILES.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from dayloom.operators.ads import export_file_rows
+    from dayloom.sources.landed import read_export_csv
+
+    got = []
+    for name in FILES:
+        got += [tuple(r) for r in export_file_rows(read_export_csv(spark, str(tmp_path / name), [""])).collect()]
+    assert sorted(got, key=str) == _brute_force()
+
+
+def test_strict_ingest_refuses_rejects(spark, tables_odd):
+    from dayloom.plans.ads_jobs import RejectedRowsError
+
+    wh = Warehouse(spark, new_work_dir(spark, "strict-test"))
+    ins, lst = landed.ad_insights(spark, tables_odd), landed.ad_list(spark, tables_odd)
+    report = ads_jobs.ingest_day(wh, ins, lst, INGEST_DAY)
+    if report.null_os or report.null_install:
+        try:
+            ads_jobs.ingest_day(wh, ins, lst, INGEST_DAY, strict=True)
+        except RejectedRowsError:
+            return
+        raise AssertionError("strict ingest must refuse rejected rows")
