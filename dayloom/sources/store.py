@@ -1,7 +1,7 @@
 """Day-partitioned Parquet tables that jobs replace one day (or a day range) at a time.
 
 A table is a folder ``root`` holding ``<day_col>=<value>`` partitions plus a ``_commits``
-log (ignored by Parquet partition discovery) recording which days a job finished.
+folder (ignored by Parquet partition discovery) with one marker per day a job finished.
 
 Writes use dynamic partition overwrite by path: only the days present in the written
 frame are swapped in, and only after the whole job succeeded, so a failed computation
@@ -19,12 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.StringType(), True),
-        T.StructField("committed_at", T.TimestampType(), True),
-    ]
-)
 
 
 class GapError(RuntimeError):
@@ -83,22 +77,16 @@ class DayTable:
     # ---- commit log --------------------------------------------------------------
 
     def committed_days(self) -> list:
-        """Days whose last write finished, oldest first."""
-        if not path_exists(self.spark, f"{self.root}/{COMMITS}"):
-            return []
-        log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/{COMMITS}")
-        days = [r[0] for r in log.select("day").distinct().collect()]
+        """Days whose last write finished, oldest first (one marker file per day)."""
+        names = list_names(self.spark, f"{self.root}/{COMMITS}")
         if isinstance(self.day_type, T.DateType):
-            return sorted(dt.date.fromisoformat(d) for d in days)
-        return sorted(days)
+            return sorted(dt.date.fromisoformat(n) for n in names)
+        return sorted(names)
 
     def _commit(self, days: Iterable) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(_day_text(d), now) for d in days]
-        if rows:
-            self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-                f"{self.root}/{COMMITS}"
-            )
+        """Record finished days: an empty marker per day, written after the data is in place."""
+        for d in days:
+            touch(self.spark, f"{self.root}/{COMMITS}/{_day_text(d)}")
 
     # ---- writes ------------------------------------------------------------------
 
@@ -165,11 +153,30 @@ class DayTable:
         return last
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (replacing an earlier one)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
 
 
 def previous_day(day):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +37,6 @@ DAILY_ACTIVE = T.StructType(
 )
 
 
-def _first_day(df: DataFrame, col: str):
-    return df.agg(F.min(col)).first()[0]
-
-
 class UserStreams:
     """Keeps one warehouse's snapshot, bitmap and daily actives current from streamed logs.
 
@@ -133,8 +129,9 @@ class UserStreams:
 
     def on_register_batch(self, batch: DataFrame, batch_id: int, with_bitmap: bool = False) -> None:
         rows = self._register_rows(batch)
-        self.register_store.write(rows, batch_id)
-        touched = _first_day(rows, "reg_date")
+        obs = Observation(f"register_batch_{batch_id}")
+        self.register_store.write(rows.observe(obs, F.min("reg_date").alias("first")), batch_id)
+        touched = obs.get.get("first")
         if touched is not None:
             self.rebuild_snapshot(touched)
             if with_bitmap and self.prev_bitmaps is not None:
