@@ -85,7 +85,7 @@ def build_activity_days(
         previous = wh.bitmap.scan_day(previous_day(first))
     else:
         previous = checked_state(previous, first, allow_gap)
-    seeds = wh.snapshot.scan_days(first, last)
+    seeds = wh.snapshot.scan_where_equal("reg_date", first, last)
     active = login_uids(login_log, first, last, tz)
     out = activity_range(previous, seeds, active, first, last)
     return wh.bitmap.replace_days(out, day_list(first, last))

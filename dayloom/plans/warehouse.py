@@ -30,7 +30,10 @@ class Warehouse:
             FACT_TABLE: (COST_FACT, "dtstatdate"),
         }
         schema, day_col = schemas[name]
-        return DayTable(self.spark, f"{self.root.rstrip('/')}/{name}", schema, day_col)
+        # Snapshot files are clustered by reg_date so a day's new registrations (the
+        # bitmap's seeds) are read from a few row groups.
+        cluster = ("reg_date",) if name == SNAPSHOT_TABLE else ()
+        return DayTable(self.spark, f"{self.root.rstrip('/')}/{name}", schema, day_col, cluster)
 
     @property
     def snapshot(self) -> DayTable:

@@ -32,7 +32,10 @@ def _day_text(day) -> str:
 class DayTable:
     """A day-partitioned table at ``root`` with a declared schema."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, day_col: str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, day_col: str, cluster_by: tuple[str, ...] = ()
+    ):
+        self.cluster_by = tuple(cluster_by)
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -63,6 +66,20 @@ class DayTable:
     def scan_days(self, first, last) -> DataFrame:
         return self.read().where(F.col(self.day_col).between(self._lit(first), self._lit(last)))
 
+    def scan_where_equal(self, col: str, first, last) -> DataFrame:
+        """Rows of days ``first``..``last`` whose ``col`` equals their own day.
+
+        Written as one (day, value) equality pair per day, so the partition filter prunes
+        days and the value filter reaches the Parquet reader, where files clustered by
+        ``col`` skip most row groups.
+        """
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        cond = None
+        for d in days:
+            this = (F.col(self.day_col) == self._lit(d)) & (F.col(col) == F.lit(d))
+            cond = this if cond is None else cond | this
+        return self.read().where(cond)
+
     def day_exists(self, day) -> bool:
         return not self.scan_day(day).isEmpty()
 
@@ -107,6 +124,10 @@ class DayTable:
             out = out.where(F.col(self.day_col).isin([self._lit(d) for d in days]))
         obs = Observation("written")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self.day_col).alias("days"))
+        if self.cluster_by:
+            # The partitioned writer sorts by the day anyway; adding the cluster columns
+            # to that sort keeps them clustered in each file at no extra shuffle.
+            out = out.sortWithinPartitions(self.day_col, *self.cluster_by)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -112,7 +112,7 @@ class UserStreams:
             previous = self.prev_bitmaps
         else:
             previous = self.wh.bitmap.scan_day(previous_day(from_day))
-        seeds = self.wh.snapshot.scan_days(from_day, self.last)
+        seeds = self.wh.snapshot.scan_where_equal("reg_date", from_day, self.last)
         counts = self.login_store.read().where(self._in_window(F.col("local_day")))
         out = activity_range(previous, seeds, counts.select("game_name", "local_day", "uid"), from_day, self.last)
         self.wh.bitmap.replace_days(out, day_list(from_day, self.last))
