@@ -49,8 +49,6 @@ def _norm(v, digits: int = 6):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, int):
-        return float(v) if False else v
     return v
 
 
