@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.events import DEFAULT_TZ
 from dayloom.operators.events import register_keys
-from dayloom.operators.snapshot import dedupe_snapshot, register_range
+from dayloom.operators.snapshot import dedupe_snapshot
 from dayloom.plans.user_jobs import build_activity_days, build_register_days
 from dayloom.plans.warehouse import Warehouse
 from dayloom.session import new_work_dir
@@ -85,13 +85,6 @@ def snapshot_dedupe(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ)
     return dedupe_snapshot(prev, events, WINDOW_LAST)
 
 
-def snapshot_from_range(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """End-of-window snapshot computed without writing anything (for reports)."""
-    prev = landed.user_reg_prev(spark, tables_dir)
-    events = register_keys(landed.register_log(spark, tables_dir), WINDOW_FIRST, WINDOW_LAST, tz)
-    return register_range(prev, events, WINDOW_FIRST, WINDOW_LAST)
-
-
 def gap_report(states: dict[str, DataFrame], days: list[dt.date]) -> DataFrame:
     """Per state table and requested day: the last stored day before it and whether a run may go ahead.
 

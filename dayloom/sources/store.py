@@ -107,7 +107,8 @@ class DayTable:
 
     # ---- writes ------------------------------------------------------------------
 
-    def _clear_day(self, day) -> None:
+    def clear_day(self, day) -> None:
+        """Leave ``day`` without rows: its partition is overwritten by an empty file."""
         empty = self.spark.createDataFrame([], self.schema).drop(self.day_col)
         empty.write.mode("overwrite").parquet(f"{self.root}/{self.day_col}={_day_text(day)}")
 
@@ -138,7 +139,7 @@ class DayTable:
         written_days = {_day_text(d) for d in (metrics.get("days") or [])}
         for d in days:
             if _day_text(d) not in written_days:
-                self._clear_day(d)
+                self.clear_day(d)
         self._commit(days)
         return int(metrics.get("rows") or 0)
 

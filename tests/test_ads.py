@@ -2,7 +2,6 @@
 
 import csv
 import re
-import datetime as dt
 import io
 
 from pyspark.sql import functions as F
@@ -134,7 +133,6 @@ def test_ingest_replaces_only_its_day(spark, tables_small):
     assert day.count() == day.distinct().count() > 0
     ads_jobs.ingest_day(wh, ins.where(F.lit(False)), lst, INGEST_DAY)
     assert wh.staging.scan_day(INGEST_DAY.isoformat()).count() == 0
-    assert dt.date.fromisoformat(INGEST_DAY.isoformat()) == INGEST_DAY
 
 
 def test_export_files_read_as_csv_match_line_parsing(spark, tmp_path):
