@@ -369,3 +369,33 @@ def export_api_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.join(insights, "value").select(
         F.to_date("value").alias("day"), "export_rows", "insight_rows"
     )
+
+
+def install_to_active_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window day, game and os: ad installs, new registrations and how many of those
+    new players were active one and seven days later.
+
+    Joins the acquisition side (fact installs beside new registration keys) with the
+    retention cohorts of the same registration day; day-N counts are NULL when day N is
+    after the window.
+    """
+    from dayloom.plans.user_reports import retention_cohorts
+
+    acq = acquisition_vs_registration(spark, tables_dir).select("day", "game_name", "os", "installs", "new_keys")
+    cohorts = retention_cohorts(spark, tables_dir).select(
+        F.col("reg_date").alias("day"), "game_name", "os", F.col("d1").alias("active_d1"), F.col("d7").alias("active_d7")
+    )
+    joined = acq.join(cohorts, ["day", "game_name", "os"], "left")
+    return joined.select(
+        "day",
+        "game_name",
+        "os",
+        "installs",
+        "new_keys",
+        F.when(F.date_add("day", 1) <= F.lit(WINDOW_LAST), F.coalesce("active_d1", F.lit(0).cast("long"))).alias(
+            "active_d1"
+        ),
+        F.when(F.date_add("day", 7) <= F.lit(WINDOW_LAST), F.coalesce("active_d7", F.lit(0).cast("long"))).alias(
+            "active_d7"
+        ),
+    )

@@ -571,3 +571,24 @@ def late_event_days(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ)
     )
     first = F.min("local_day").over(Window.partitionBy("source", "game_name"))
     return both.select("source", "game_name", "local_day", "late_rows", "max_delay_hours", first.alias("rerun_from"))
+
+
+def bitmap_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bitmaps whose history restarted after a missed day.
+
+    A bitmap shorter than its age (days from reg_date to the stored day, plus one) lost
+    its earlier characters when a daily run found no previous day.  restart_day is the
+    first day the stored characters cover; missing_days is how many days were lost.
+    Rows are counted per game, os and restart day, to plan a repair rebuild.
+    """
+    bm = landed.user_bitmap_prev(spark, tables_dir)
+    age = F.datediff("dtstatdate", "reg_date") + 1
+    short = bm.where(F.length("bitmap") < age).select(
+        "game_name",
+        "os",
+        F.date_sub("dtstatdate", F.length("bitmap") - 1).alias("restart_day"),
+        (age - F.length("bitmap")).alias("missing_days"),
+    )
+    return short.groupBy("game_name", "os", "restart_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("missing_days").cast("int").alias("max_missing_days")
+    )
