@@ -66,6 +66,8 @@ class UserStreams:
         self.register_store = BatchStore(self.spark, f"{root}/_stream/register_events", REGISTER_EVENTS)
         self.login_store = BatchStore(self.spark, f"{root}/_stream/login_counts", LOGIN_COUNTS)
         self.daily_active = DayTable(self.spark, f"{root}/daily_active_users", DAILY_ACTIVE, "local_day")
+        self.register_seen: dt.date | None = None
+        self.login_seen: dt.date | None = None
 
     # ---- parsing of one micro-batch -------------------------------------------------
 
@@ -96,26 +98,34 @@ class UserStreams:
             return self.first
         return day
 
-    def rebuild_snapshot(self, touched: dt.date) -> None:
+    def rebuild_snapshot(self, touched: dt.date, upto: dt.date) -> None:
+        """Rebuild snapshot days from ``touched`` (or the first unbuilt day) to ``upto``."""
         from_day = self._start(self.wh.snapshot, touched)
+        upto = min(upto, self.last)
+        if from_day > upto:
+            return
         if from_day == self.first:
             previous = self.prev_snapshot
         else:
             previous = self.wh.snapshot.scan_day(previous_day(from_day))
-        events = self.register_store.read().where(F.col("reg_date") >= F.lit(from_day))
-        out = register_range(previous, events, from_day, self.last)
-        self.wh.snapshot.replace_days(out, day_list(from_day, self.last))
+        events = self.register_store.read().where(F.col("reg_date").between(F.lit(from_day), F.lit(upto)))
+        out = register_range(previous, events, from_day, upto)
+        self.wh.snapshot.replace_days(out, day_list(from_day, upto))
 
-    def rebuild_bitmap(self, touched: dt.date) -> None:
+    def rebuild_bitmap(self, touched: dt.date, upto: dt.date) -> None:
+        """Rebuild bitmap days from ``touched`` (or the first unbuilt day) to ``upto``."""
         from_day = self._start(self.wh.bitmap, touched)
+        upto = min(upto, self.last)
+        if from_day > upto:
+            return
         if from_day == self.first:
             previous = self.prev_bitmaps
         else:
             previous = self.wh.bitmap.scan_day(previous_day(from_day))
-        seeds = self.wh.snapshot.scan_where_equal("reg_date", from_day, self.last)
-        counts = self.login_store.read().where(self._in_window(F.col("local_day")))
-        out = activity_range(previous, seeds, counts.select("game_name", "local_day", "uid"), from_day, self.last)
-        self.wh.bitmap.replace_days(out, day_list(from_day, self.last))
+        seeds = self.wh.snapshot.scan_where_equal("reg_date", from_day, upto)
+        counts = self.login_store.read().where(F.col("local_day").between(F.lit(from_day), F.lit(upto)))
+        out = activity_range(previous, seeds, counts.select("game_name", "local_day", "uid"), from_day, upto)
+        self.wh.bitmap.replace_days(out, day_list(from_day, upto))
 
     def rebuild_daily_active(self, days: list[dt.date]) -> None:
         counts = self.login_store.read().where(F.col("local_day").isin(days))
@@ -127,17 +137,25 @@ class UserStreams:
 
     # ---- micro-batch handlers ----------------------------------------------------------
 
-    def on_register_batch(self, batch: DataFrame, batch_id: int, with_bitmap: bool = False) -> None:
+    def on_register_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's registrations and rebuild the snapshot days they change.
+
+        Days are kept current up to the latest event day seen so far; a late row
+        rebuilds its own day and every later one.
+        """
         rows = self._register_rows(batch)
         obs = Observation(f"register_batch_{batch_id}")
-        self.register_store.write(rows.observe(obs, F.min("reg_date").alias("first")), batch_id)
-        touched = obs.get.get("first")
+        self.register_store.write(
+            rows.observe(obs, F.min("reg_date").alias("first"), F.max("reg_date").alias("last")), batch_id
+        )
+        touched, latest = obs.get.get("first"), obs.get.get("last")
         if touched is not None:
-            self.rebuild_snapshot(touched)
-            if with_bitmap and self.prev_bitmaps is not None:
-                self.rebuild_bitmap(touched)
+            self.register_seen = max(filter(None, [self.register_seen, latest]))
+            self.rebuild_snapshot(touched, self.register_seen)
 
     def on_login_batch(self, batch: DataFrame, batch_id: int, with_bitmap: bool = False) -> None:
+        """Store the batch's per-user login counts, then rebuild the daily actives of the
+        days it touched and, with ``with_bitmap``, the bitmap days it changes."""
         counts = self._login_counts(batch)
         self.login_store.write(counts, batch_id)
         # The days one micro-batch touches: a handful of rows, read back to the driver.
@@ -145,24 +163,25 @@ class UserStreams:
         if days:
             self.rebuild_daily_active(days)
             in_window = [d for d in days if self.first <= d <= self.last]
-            if with_bitmap and in_window and self._bitmap_ready():
-                self.rebuild_bitmap(in_window[0])
-
-    def _bitmap_ready(self) -> bool:
-        return self.wh.snapshot.exists()
+            if with_bitmap and in_window:
+                self.login_seen = max(filter(None, [self.login_seen, in_window[-1]]))
+                self.rebuild_bitmap(in_window[0], self.login_seen)
 
     # ---- runners ------------------------------------------------------------------------
 
-    def follow_register(self, stream: DataFrame, checkpoint: str, with_bitmap: bool = False) -> None:
-        run_until_caught_up(
-            stream, lambda b, i: self.on_register_batch(b, i, with_bitmap), checkpoint, "register_log_stream"
-        )
+    def follow_register(self, stream: DataFrame, checkpoint: str) -> None:
+        run_until_caught_up(stream, self.on_register_batch, checkpoint, "register_log_stream")
 
     def follow_logins(self, stream: DataFrame, checkpoint: str, with_bitmap: bool = False) -> None:
         run_until_caught_up(stream, lambda b, i: self.on_login_batch(b, i, with_bitmap), checkpoint, "login_log_stream")
 
+    def finish_snapshot(self) -> None:
+        """Carry the snapshot to the end of the window once the stream has caught up."""
+        built = self.wh.snapshot.committed_days()
+        self.rebuild_snapshot(built[-1] + dt.timedelta(days=1) if built else self.first, self.last)
+
     def finish_bitmap(self) -> None:
-        """Bring the bitmaps up to date with everything both streams delivered."""
-        if not self.wh.snapshot.exists():
-            self.rebuild_snapshot(self.first)
-        self.rebuild_bitmap(self.first)
+        """Carry the bitmaps to the end of the window once both streams have caught up."""
+        self.finish_snapshot()
+        built = self.wh.bitmap.committed_days()
+        self.rebuild_bitmap(built[-1] + dt.timedelta(days=1) if built else self.first, self.last)

@@ -46,7 +46,9 @@ def test_streams_equal_batch_rebuild(spark, tables_odd):
     wh = Warehouse(spark, f"{root}/wh")
     streams = UserStreams(wh, prev_s, prev_b, FIRST, LAST)
     streams.follow_register(_stream(spark, f"{root}/reg"), f"{root}/ck-reg")
+    streams.finish_snapshot()
     streams.follow_logins(_stream(spark, f"{root}/login"), f"{root}/ck-login", with_bitmap=True)
+    streams.finish_bitmap()
 
     batch = Warehouse(spark, f"{root}/batch")
     build_register_days(batch, reg, FIRST, LAST, previous=prev_s)
