@@ -2,9 +2,10 @@
 
 Rows may arrive days late and more than once.  Each micro-batch stores its parsed rows
 (idempotently, by batch id) and then rebuilds the derived day partitions from the first
-day the batch touched to the end of the window, with the same range functions the batch
-jobs use.  A late row therefore corrects its own day and every later one, and the state
-after the whole log is consumed equals the batch rebuild.
+day the batch touched to the latest day seen so far, with the same range functions the
+batch jobs use.  A late row therefore corrects its own day and every later one, and once
+the streams have caught up and the days are carried to the end of the window, the state
+equals the batch rebuild.
 """
 
 from __future__ import annotations
