@@ -84,7 +84,18 @@ class DayTable:
         return not self.scan_day(day).isEmpty()
 
     def last_day_before(self, day):
-        """Greatest stored day with rows before ``day``, or None."""
+        """Greatest finished day before ``day``, or None.
+
+        Answered from the commit markers (a folder listing, no Spark job); a table
+        written by other tools, without markers, is asked for its greatest day instead.
+        """
+        limit = day
+        if isinstance(self.day_type, T.DateType) and not isinstance(day, dt.date):
+            limit = dt.date.fromisoformat(str(day))
+        committed = self.committed_days()
+        if committed:
+            earlier = [d for d in committed if d < limit]
+            return earlier[-1] if earlier else None
         row = self.read().where(F.col(self.day_col) < self._lit(day)).agg(F.max(self.day_col)).first()
         return row[0] if row else None
 
