@@ -164,3 +164,22 @@ def test_chain_equals_rebuild_on_dirty_tables(spark, tables_odd):
         left = a.scan_days(first, last).groupBy(*a.columns).count()
         right = b.scan_days(first, last).groupBy(*b.columns).count()
         assert left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_hot_copies_spread_gives_same_rows(spark):
+    from dayloom.operators.snapshot import register_range
+
+    # A stored key repeated 10,000 times (made up for the test) next to ordinary rows.
+    prev = spark.createDataFrame(
+        [(D1, "alpha", "gp", "hot")] * 10000 + [(D1, "alpha", "ios", "u1"), (D1, "alpha", None, "u2")],
+        "reg_date date, game_name string, os string, uid string",
+    )
+    events = spark.createDataFrame(
+        [(D2, "alpha", "gp", "hot"), (D2, "alpha", "gp", "hot"), (D3, "alpha", "gp", "new")],
+        "reg_date date, game_name string, os string, uid string",
+    )
+    spread = register_range(prev, events, D2, D3, spread_hot=True, chunk=1000)
+    plain = register_range(prev, events, D2, D3, spread_hot=False)
+    a, b = spread.groupBy(*spread.columns).count(), plain.groupBy(*plain.columns).count()
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert spread.where("uid = 'hot' AND dtstatdate = DATE'2024-01-03'").count() == 20000
