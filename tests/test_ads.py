@@ -159,3 +159,56 @@ def test_strict_ingest_refuses_rejects(spark, tables_odd):
         except RejectedRowsError:
             return
         raise AssertionError("strict ingest must refuse rejected rows")
+
+
+def _files_from_table(spark, tables_dir):
+    files = {}
+    for r in landed.ad_export_lines(spark, tables_dir).collect():
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    return {f: [line for _, line in sorted(rows)] for f, rows in files.items()}
+
+
+def test_export_parse_quality_matches_python_csv(spark, tables_odd):
+    from dayloom.plans.ads_reports import export_parse_quality
+
+    want = {}
+    for name, lines in _files_from_table(spark, tables_odd).items():
+        rows = list(csv.reader(lines))
+        header, data = rows[0], rows[1:]
+        pos = {h: i for i, h in reversed(list(enumerate(header)))}
+
+        def cell(fields, h):
+            i = pos.get(h)
+            return fields[i] if i is not None and i < len(fields) else None
+
+        want[name] = (
+            len(data),
+            sum(len(f) != len(header) for f in data),
+            sum(h not in pos for h in cx.REQUIRED_HEADERS),
+            sum(not re.search(r"- \w", cell(f, cx.AD_NAME) or "") for f in data),
+            sum(cx.INSTALLS in pos and (cell(f, cx.INSTALLS) or "") == "" for f in data),
+        )
+    got = {r[0]: tuple(r[1:]) for r in export_parse_quality(spark, tables_odd).collect()}
+    assert got == want
+
+
+def test_export_api_overlap_matches_python_csv(spark, tables_odd):
+    from dayloom.plans.ads_reports import export_api_overlap
+
+    export_rows_per_day = {}
+    for lines in _files_from_table(spark, tables_odd).values():
+        rows = list(csv.reader(lines))
+        i = rows[0].index(cx.REPORT_START)
+        for f in rows[1:]:
+            if i < len(f):
+                export_rows_per_day[f[i]] = export_rows_per_day.get(f[i], 0) + 1
+    insight_rows = {}
+    for r in landed.ad_insights(spark, tables_odd).select("date_start").collect():
+        insight_rows[r[0]] = insight_rows.get(r[0], 0) + 1
+    want = {
+        d: (export_rows_per_day[d], insight_rows[d])
+        for d in export_rows_per_day
+        if d in insight_rows
+    }
+    got = {r.day.isoformat(): (r.export_rows, r.insight_rows) for r in export_api_overlap(spark, tables_odd).collect()}
+    assert got == want
