@@ -9,6 +9,7 @@ the JSON and local-day rules are written once:
 * ``@INGEST@`` - the daily ingest's staging rows for every insight day.
 * ``@STAGING@`` - ads_staging with every insight day replaced by its ingest rows.
 * ``@FACT@``  - the typed cost fact of ``@STAGING@``.
+* ``@SQL:<job>@`` - another job's statement, as a subquery.
 
 The SQL is an independent statement of each job's result, used to test the Spark jobs.
 """
@@ -100,9 +101,20 @@ def fact_sql(staging: str) -> str:
    FROM {staging} s)"""
 
 
+def _include(sql: str) -> str:
+    """Replace ``@SQL:<job>@`` with that job's statement, as a subquery."""
+    while "@SQL:" in sql:
+        start = sql.index("@SQL:")
+        end = sql.index("@", start + 5)
+        name = sql[start + 5 : end]
+        sql = sql[:start] + "(" + (_HERE / f"{name}.sql").read_text() + ")" + sql[end + 1 :]
+    return sql
+
+
 def expand(sql: str) -> str:
     return (
-        sql.replace("@REG@", PARSED_REGISTER_SQL)
+        _include(sql)
+        .replace("@REG@", PARSED_REGISTER_SQL)
         .replace("@LOGIN@", PARSED_LOGIN_SQL)
         .replace("@FACT@", fact_sql(STAGING_SQL))
         .replace("@STAGING@", STAGING_SQL)
