@@ -212,3 +212,26 @@ def test_export_api_overlap_matches_python_csv(spark, tables_odd):
     }
     got = {r.day.isoformat(): (r.export_rows, r.insight_rows) for r in export_api_overlap(spark, tables_odd).collect()}
     assert got == want
+
+
+def test_daily_run_stops_after_a_failing_job(spark, tables_small):
+    import pytest
+
+    from dayloom.plans.daily import DailyInputs, run_daily
+
+    # An insight row with a non-numeric metric, made up for the test: the fact job must fail.
+    ins = landed.ad_insights(spark, tables_small).where(F.col("date_start") == "2025-03-01")
+    bad = ins.withColumn("spend", F.lit("12,5"))
+    lst = landed.ad_list(spark, tables_small)
+    wh = Warehouse(spark, new_work_dir(spark, "daily-fail"))
+    inputs = DailyInputs(
+        ad_insights=bad,
+        ad_list=lst.union(ins.select("ad_name", "ad_id", F.lit("1d_click").alias("attribution_setting"))),
+        register_log=landed.register_log(spark, tables_small),
+        login_log=landed.login_log(spark, tables_small),
+        previous_snapshot=landed.user_reg_prev(spark, tables_small),
+        previous_bitmaps=landed.user_bitmap_prev(spark, tables_small),
+    )
+    with pytest.raises(Exception):
+        run_daily(wh, inputs, "20250301")
+    assert not wh.snapshot.exists() and not wh.bitmap.exists()
