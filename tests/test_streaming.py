@@ -16,9 +16,9 @@ from dayloom.streaming.users import UserStreams
 FIRST, LAST = dt.date(2025, 3, 1), dt.date(2025, 3, 6)
 
 
-def _land(df, path):
+def _land(df, path, mode="errorifexists"):
     arrival = F.date_format(local_day("load_time"), "yyyy-MM-dd")
-    df.withColumn("arrival", arrival).repartition("arrival").write.partitionBy("arrival").parquet(path)
+    df.withColumn("arrival", arrival).repartition("arrival").write.mode(mode).partitionBy("arrival").parquet(path)
 
 
 def _stream(spark, path):
@@ -69,3 +69,30 @@ def test_repeat_rows_counts_and_bounds(spark):
     df = spark.createDataFrame([("a", 1), ("b", 0), ("c", 5000), ("d", 1024)], "k string, n long")
     got = {r[0]: r[1] for r in repeat_rows(df, "n", chunk=1024).groupBy("k").count().collect()}
     assert got == {"a": 1, "c": 5000, "d": 1024}
+
+
+def test_restart_neither_loses_nor_repeats(spark, tables_odd):
+    from dayloom.plans.user_reports import daily_active_users
+
+    root = new_work_dir(spark, "stream-restart")
+    logins = landed.login_log(spark, tables_odd)
+    cut = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+    early, late = logins.where(F.col("load_time") < F.lit(cut)), logins.where(F.col("load_time") >= F.lit(cut))
+    _land(early, f"{root}/login")
+    schema = spark.read.parquet(f"{root}/login").schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 3).parquet(f"{root}/login").select(
+            *EVENT_LOG.fieldNames()
+        )
+
+    wh = Warehouse(spark, f"{root}/wh")
+    streams = UserStreams(wh, landed.user_reg_prev(spark, tables_odd), None, FIRST, LAST)
+    streams.follow_logins(stream(), f"{root}/ck")
+    # More files land while the job is stopped; the restart continues from its checkpoint.
+    _land(late, f"{root}/login", mode="append")
+    restarted = UserStreams(wh, landed.user_reg_prev(spark, tables_odd), None, FIRST, LAST)
+    restarted.follow_logins(stream(), f"{root}/ck")
+    got = restarted.daily_active.read()
+    want = daily_active_users(spark, tables_odd)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
