@@ -22,7 +22,7 @@ from dayloom.operators.snapshot import register_range
 from dayloom.plans.user_jobs import day_list
 from dayloom.plans.warehouse import Warehouse
 from dayloom.sources.store import DayTable, previous_day
-from dayloom.streaming.batches import BatchStore, run_until_caught_up
+from dayloom.streaming.batches import BatchStore, batch_key, run_until_caught_up
 
 REGISTER_EVENTS = T.StructType(
     [T.StructField(c, t, True) for c, t in [("reg_date", T.DateType()), ("game_name", T.StringType()),
@@ -67,6 +67,7 @@ class UserStreams:
         self.register_store = BatchStore(self.spark, f"{root}/_stream/register_events", REGISTER_EVENTS)
         self.login_store = BatchStore(self.spark, f"{root}/_stream/login_counts", LOGIN_COUNTS)
         self.daily_active = DayTable(self.spark, f"{root}/daily_active_users", DAILY_ACTIVE, "local_day")
+        self.checkpoint: str | None = None
         self.register_seen: dt.date | None = None
         self.login_seen: dt.date | None = None
 
@@ -147,7 +148,8 @@ class UserStreams:
         rows = self._register_rows(batch)
         obs = Observation(f"register_batch_{batch_id}")
         self.register_store.write(
-            rows.observe(obs, F.min("reg_date").alias("first"), F.max("reg_date").alias("last")), batch_id
+            rows.observe(obs, F.min("reg_date").alias("first"), F.max("reg_date").alias("last")),
+            batch_key(self.checkpoint, batch_id),
         )
         touched, latest = obs.get.get("first"), obs.get.get("last")
         if touched is not None:
@@ -158,7 +160,7 @@ class UserStreams:
         """Store the batch's per-user login counts, then rebuild the daily actives of the
         days it touched and, with ``with_bitmap``, the bitmap days it changes."""
         counts = self._login_counts(batch)
-        self.login_store.write(counts, batch_id)
+        self.login_store.write(counts, batch_key(self.checkpoint, batch_id))
         # The days one micro-batch touches: a handful of rows, read back to the driver.
         days = sorted(r[0] for r in counts.select("local_day").distinct().collect() if r[0] is not None)
         if days:
@@ -171,9 +173,11 @@ class UserStreams:
     # ---- runners ------------------------------------------------------------------------
 
     def follow_register(self, stream: DataFrame, checkpoint: str) -> None:
+        self.checkpoint = checkpoint
         run_until_caught_up(stream, self.on_register_batch, checkpoint, "register_log_stream")
 
     def follow_logins(self, stream: DataFrame, checkpoint: str, with_bitmap: bool = False) -> None:
+        self.checkpoint = checkpoint
         run_until_caught_up(stream, lambda b, i: self.on_login_batch(b, i, with_bitmap), checkpoint, "login_log_stream")
 
     def finish_snapshot(self) -> None:

@@ -96,3 +96,28 @@ def test_restart_neither_loses_nor_repeats(spark, tables_odd):
     got = restarted.daily_active.read()
     want = daily_active_users(spark, tables_odd)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_export_files_import_once(spark, tables_small):
+    from dayloom.operators.ads import export_rows
+    from dayloom.sources.schemas import EXPORT_LINES
+    from dayloom.streaming.ads import ExportImports
+
+    root = new_work_dir(spark, "export-once")
+    lines = landed.ad_export_lines(spark, tables_small)
+    lines.repartition("file_name").write.partitionBy("file_name").parquet(f"{root}/landing")
+    schema = spark.read.parquet(f"{root}/landing").schema
+
+    def stream(path):
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path).select(*EXPORT_LINES.names)
+
+    job = ExportImports(Warehouse(spark, f"{root}/wh"))
+    job.follow(stream(f"{root}/landing"), f"{root}/ck")
+    once = job.imported()
+    want = export_rows(lines)
+    assert once.exceptAll(want).isEmpty() and want.exceptAll(once).isEmpty()
+    # The same files land again and a fresh checkpoint reads them: nothing is added.
+    lines.repartition("file_name").write.partitionBy("file_name").parquet(f"{root}/again")
+    job.follow(stream(f"{root}/again"), f"{root}/ck-fresh")
+    again = job.imported()
+    assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
