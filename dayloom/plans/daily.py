@@ -9,22 +9,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dayloom.functions.events import DEFAULT_TZ
 from dayloom.plans import ads_jobs
 from dayloom.plans.user_jobs import build_activity_days, build_register_days
 from dayloom.plans.warehouse import Warehouse
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType(), True),
-        T.StructField("dtstatdate", T.DateType(), True),
-        T.StructField("rows", T.LongType(), True),
-    ]
-)
-
 
 @dataclass
 class DailyInputs:
@@ -44,20 +36,29 @@ def parse_run_date(text: str) -> dt.date:
     return dt.datetime.strptime(text, "%Y%m%d").date()
 
 
-def run_daily(wh: Warehouse, inputs: DailyInputs, run_date: str, tz: str = DEFAULT_TZ) -> list[tuple[str, dt.date, int]]:
-    """Run the four jobs for ``run_date``; return (table, day, rows in the day) per table."""
+def run_daily(wh: Warehouse, inputs: DailyInputs, run_date: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Run the four jobs for ``run_date``; return rows per table in the day's partition.
+
+    The report is one lazy DataFrame (a row count per table), evaluated by one action.
+    """
     day = parse_run_date(run_date)
     ads_jobs.ingest_day(wh, inputs.ad_insights, inputs.ad_list, day)
     ads_jobs.build_fact_days(wh, wh.staging.scan_day(day.isoformat()), [day.isoformat()])
     build_register_days(wh, inputs.register_log, day, day, tz, previous=inputs.previous_snapshot)
     build_activity_days(wh, inputs.login_log, day, day, tz, previous=inputs.previous_bitmaps)
-    return [
-        ("staging", day, wh.staging.row_count(day.isoformat())),
-        ("fact", day, wh.fact.row_count(day)),
-        ("snapshot", day, wh.snapshot.row_count(day)),
-        ("bitmap", day, wh.bitmap.row_count(day)),
+    parts = [
+        ("staging", wh.staging.scan_day(day.isoformat())),
+        ("fact", wh.fact.scan_day(day)),
+        ("snapshot", wh.snapshot.scan_day(day)),
+        ("bitmap", wh.bitmap.scan_day(day)),
     ]
-
-
-def run_report(spark: SparkSession, counts: list[tuple[str, dt.date, int]]) -> DataFrame:
-    return spark.createDataFrame(counts, REPORT_SCHEMA)
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(day).alias("dtstatdate"), "rows"
+        )
+        for name, df in parts
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

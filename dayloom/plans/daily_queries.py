@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.plans.daily import DailyInputs, run_daily, run_report
+from dayloom.plans.daily import DailyInputs, run_daily
 from dayloom.plans.user_queries import new_warehouse
 from dayloom.sources import landed
 
@@ -23,4 +23,4 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         previous_snapshot=landed.user_reg_prev(spark, tables_dir),
         previous_bitmaps=landed.user_bitmap_prev(spark, tables_dir),
     )
-    return run_report(spark, run_daily(wh, inputs, RUN_DATE))
+    return run_daily(wh, inputs, RUN_DATE)
