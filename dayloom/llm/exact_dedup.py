@@ -103,7 +103,7 @@ def repeated_fingerprints(prints: DataFrame, shared_bits: int) -> DataFrame:
 
 
 def copy_groups(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Groups of equal texts: their hashes, ``keep_id``, ``group_size`` and ``keep_rows``.
+    """Groups of equal texts: their hashes, ``keep_id`` and ``group_size``.
 
     ``rows`` has ``doc_id``, ``fingerprint`` and ``text_sha256`` of every row of ``docs``.
     """
@@ -112,13 +112,8 @@ def copy_groups(docs: DataFrame, rows: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64(whole_text()).alias("fingerprint"), whole_text().alias("text")).join(repeated, "fingerprint", "left_semi")
     equal = texts.groupBy("fingerprint", "text").count().where("count > 1")
     equal = saved(equal.select("fingerprint", F.sha2("text", 256).alias("text_sha256")), "equal-texts")
-    by_id = rows.join(equal, ["fingerprint", "text_sha256"]).groupBy("fingerprint", "text_sha256", "doc_id").count()
-    last = F.max(F.struct("doc_id", "count"))
-    groups = by_id.groupBy("fingerprint", "text_sha256").agg(last.alias("last"), F.sum("count").alias("group_size"))
-    return saved(
-        groups.select("fingerprint", "text_sha256", F.col("last.doc_id").alias("keep_id"), "group_size", F.col("last.count").alias("keep_rows")),
-        "copy-groups",
-    )
+    groups = rows.groupBy("fingerprint", "text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return saved(groups.join(equal, ["fingerprint", "text_sha256"], "left_semi"), "copy-groups")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -141,15 +136,14 @@ def copy_verdicts(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
-    groups = copy_groups(docs, fingerprints(docs)).select(
-        F.col("fingerprint").alias("copy_print"), F.col("text_sha256").alias("copy_sha"), F.col("keep_id").alias("copy_keep"), F.col("keep_rows").alias("copy_rows")
-    )
+    names = {"fingerprint": "copy_print", "text_sha256": "copy_sha", "keep_id": "copy_keep"}
+    groups = copy_groups(docs, fingerprints(docs)).select(*(F.col(a).alias(b) for a, b in names.items()))
     same = (F.xxhash64(whole_text()) == F.col("copy_print")) & (F.sha2(whole_text(), 256) == F.col("copy_sha"))
     found = docs.join(groups, same, "left")
-    stays = found.where(F.col("copy_print").isNull() | (F.col("doc_id").eqNullSafe(F.col("copy_keep")) & (F.col("copy_rows") == 1)))
-    again = found.where(F.col("doc_id").eqNullSafe(F.col("copy_keep")) & (F.col("copy_rows") > 1))
-    first = again.groupBy("copy_print", "copy_sha").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return stays.select(*docs.columns).unionByName(first)
+    alone = found.where(F.col("copy_print").isNull()).select(*docs.columns)
+    last = found.where(F.col("doc_id").eqNullSafe(F.col("copy_keep")) & F.col("copy_print").isNotNull())
+    one = last.groupBy("copy_print", "copy_sha").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return alone.unionByName(one)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,12 +25,13 @@ def whole_text() -> Column:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder, deleted when this Spark application ends."""
-    path = new_work_dir(spark, label)
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return path
+    """URI of a new folder in the shared folder, deleted when this Spark application ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_work_dir(spark, label))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    uri = files.makeQualified(path).toString()
+    return uri if "://" in uri else uri.replace(":", "://", 1)
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -40,7 +41,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     size when it plans joins.
     """
     spark = df.sparkSession
-    path = work_dir(spark, label)
+    path = work_dir(spark, label) + "/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
