@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.llm import exact_dedup, packing, quality_rules
+from dayloom.llm import exact_dedup, near_duplicates, packing, personal_data, quality_rules
 from dayloom.llm.tables import documents, saved
 
 
@@ -18,6 +18,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group linked by similar word shingles."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    return personal_data.mask_documents(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the documents and give each piece its place in a training sequence."""
     return packing.pack_documents(docs)
@@ -26,6 +36,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 STAGES = [
     ("quality rules", keep_good),
     ("exact dedup", drop_exact_copies),
+    ("near duplicates", drop_near_duplicates),
+    ("personal data", mask_personal_data),
     ("packing", pack_sequences),
 ]
 
