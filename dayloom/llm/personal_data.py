@@ -153,13 +153,22 @@ def marginals(unary: np.ndarray, edges: np.ndarray, strength: np.ndarray) -> np.
     return chance / chance.sum(axis=1, keepdims=True)
 
 
+def _allowed(digits: str) -> np.ndarray:
+    """Log-potentials that rule out labels whose count or check digit does not fit."""
+    fits = {"card": 14 <= len(digits) <= 19 and _luhn(digits), "phone": 10 <= len(digits) <= 15, "none": True}
+    return np.array([0.0 if fits.get(label) else -30.0 for label in LABELS])
+
+
 def field_spans(text: str, found: list[Span], weights: np.ndarray) -> list[Span]:
     """Spans that the random field adds to those found by pattern."""
     numbers = other_numbers(text, found)
     if not numbers or not weights.any():
         return []
     nodes = sorted([*found, *((*n, "") for n in numbers)])
-    unary = np.array([weights[_features(text, s, e)].sum(axis=0) if not kind else np.where(np.array(LABELS) == kind, 0.0, -30.0) for s, e, kind in nodes])
+    unary = np.array([
+        np.where(np.array(LABELS) == kind, 0.0, -30.0) if kind else weights[_features(text, s, e)].sum(axis=0) + _allowed(_digits(text[s:e]))
+        for s, e, kind in nodes
+    ])
     keys = [_digits(text[s:e])[-10:] if kind != "email" else text[s:e] for s, e, kind in nodes]
     chance = marginals(unary, *_links(keys))
     best = chance.argmax(axis=1)
