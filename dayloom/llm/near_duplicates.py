@@ -7,8 +7,9 @@ partner in at most n/4 elements at similarity 0.8 (in general n(1-s)/2s), and he
 parts: of its parts, put in one order for all sets, it is enough to publish that many and one
 more.  The order takes parts with many elements first, as those are rarely equal by chance.
 
-Sets that share a signature are compared exactly, first with their neighbour in the bucket.
-Only where a bucket still holds sets of different components are these compared across.
+Sets that share a signature are compared exactly, first with the hub of their bucket: the set
+that meets most others, which among many edited copies is their original.  Only where a bucket
+still holds sets of different components are these compared across.
 
 Defined results for unusual input: null, empty and white-space texts have an empty set and are
 linked with nothing; a text with fewer words than a shingle is one shingle; repeated rows share
@@ -135,20 +136,29 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _with_hub(member: DataFrame) -> DataFrame:
+    """Pairs of each node and the hub of each of its buckets."""
+    sizes = member.groupBy("signature").count()
+    score = member.join(sizes, "signature").groupBy("node").agg(F.sum("count").alias("score"))
+    hubs = member.join(score, "node").groupBy("signature").agg(F.max(F.struct("score", "node")).alias("hub"))
+    pairs = member.join(hubs, "signature").select("node", F.col("hub.node").alias("hub")).where("node != hub")
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     described = saved(describe(docs), "described")
     published = described.select(F.explode("signatures").alias("signature"), "node")
     ordered = "(PARTITION BY signature ORDER BY node)"
     near = published.selectExpr("signature", "node", f"lag(node) OVER {ordered} AS before", f"lead(node) OVER {ordered} AS after")
-    shared = saved(near.where("before != node OR after != node"), "shared-signatures")
+    shared = saved(near.where("before != node OR after != node").select("signature", "node").distinct(), "shared-signatures")
 
     sets = _sets(docs, described, shared.select("node").distinct())
-    first = shared.where("before != node").select(F.col("before").alias("a"), F.col("node").alias("b")).distinct()
+    first = saved(_with_hub(shared), "hub-pairs")
     links = saved(linked(first, sets), "near-links")
     found = saved(components(links), "near-components")
 
-    member = shared.select("signature", "node").distinct().join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    member = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = member.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     member = saved(member.join(mixed.select("signature"), "signature", "left_semi"), "mixed-signatures")
     other = member.toDF("signature", "b", "other")
