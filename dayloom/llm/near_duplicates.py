@@ -35,6 +35,8 @@ SHINGLE = 5
 PERCENT = 80
 """Two sets are linked from this percentage of common elements on."""
 
+BINS = 64
+
 
 def shingle_sets(texts: list[bytes], n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts, and the number of each text."""
@@ -107,17 +109,22 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of each node in ``nodes``, from one document that has them."""
+    """The shingles of each node in ``nodes``, from one document that has them.
+
+    ``bins`` counts them by hash: where the bins of two sets differ, so do the sets, at least as much.
+    """
     chosen = described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             elements, sizes = shingle_sets(texts)
             parts = np.split(elements, np.cumsum(sizes)[:-1])
-            yield pa.RecordBatch.from_arrays([rows.column(rows.schema.get_field_index("node")), pa.array([p.tobytes() for p in parts], pa.binary())], ["node", "elements"])
+            bins = [np.bincount((p % np.uint64(BINS)).astype(np.int64), minlength=BINS) for p in parts]
+            columns = [pa.array([p.tobytes() for p in parts], pa.binary()), pa.array(bins, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([rows.column(rows.schema.get_field_index("node")), *columns], ["node", "elements", "bins"])
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
-    return saved(texts.mapInArrow(collect, "node long, elements binary").dropDuplicates(["node"]), "shingle-sets")
+    return saved(texts.mapInArrow(collect, "node long, elements binary, bins array<int>").dropDuplicates(["node"]), "shingle-sets")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -132,7 +139,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    both = pairs.join(sets.selectExpr("node AS a", "elements AS left"), "a").join(sets.selectExpr("node AS b", "elements AS right"), "b")
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
@@ -161,8 +168,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = member.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     member = saved(member.join(mixed.select("signature"), "signature", "left_semi"), "mixed-signatures")
-    other = member.toDF("signature", "b", "other")
-    across = member.withColumnRenamed("node", "a").join(other, "signature").where("component < other").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    member = member.join(sets.select("node", "bins"), "node")
+    apart = F.aggregate(F.zip_with("bins", "other_bins", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    both = F.aggregate(F.zip_with("bins", "other_bins", lambda x, y: x + y), F.lit(0), lambda x, y: x + y)
+    near = (F.col("signature") == F.col("same")) & (F.col("component") < F.col("other")) & (apart * (100 + PERCENT) <= both * (100 - PERCENT))
+    others = member.selectExpr("signature AS same", "node AS b", "component AS other", "bins AS other_bins")
+    across = member.withColumnRenamed("node", "a").join(others, near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = saved(linked(across.distinct().join(first, ["a", "b"], "left_anti"), sets), "near-links")
     if not more.isEmpty():
         found = saved(components(links.union(more)), "near-components")
