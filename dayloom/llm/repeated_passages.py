@@ -1,9 +1,9 @@
 """Remove passages that an earlier document has already, by distributed prefix doubling.
 
-Positions are ranked by the text that follows them, first by 16 bytes, then by the bytes around,
+Positions are ranked by the text that follows them, first by 25 bytes, then by the bytes around,
 then by the full 50; a position leaves as soon as its text is unique.  The first rank needs no
-more than the smallest 16-byte hash of every 50-byte string: equal strings have it at the same
-place, so about one position in eighteen enters.  Spark sorts positions by rank; only those whose
+more than the smallest 25-byte hash of every 50-byte string: equal strings have it at the same
+place, so about one position in thirteen enters.  Spark sorts positions by rank; only those whose
 surroundings differ between documents go on to the comparison of single 50-byte strings.
 
 Defined results for unusual input: a null or empty text has no bytes; texts under 50 bytes stay
@@ -25,7 +25,7 @@ from dayloom.llm.hashing import Rolling, flatten
 from dayloom.llm.tables import documents, saved, slices
 
 LENGTH = 50
-FIRST = 16
+FIRST = 25
 WINDOW = LENGTH - FIRST + 1
 
 
