@@ -46,7 +46,7 @@ def active_days(bitmap: Column | str) -> Column:
 
 
 def longest_streak(bitmap: Column | str) -> Column:
-    runs = F.split(_col(bitmap), "0")
+    runs = F.split(_col(bitmap), "[^1]+")
     return F.coalesce(F.array_max(F.transform(runs, lambda r: F.length(r))), F.lit(0)).cast("int")
 
 

@@ -22,7 +22,6 @@ from dayloom.functions.bitmaps import day_string
 ROW_COLUMNS = ["reg_date", "game_name", "os", "uid"]
 OUTPUT_COLUMNS = ["dtstatdate", *ROW_COLUMNS, "bitmap"]
 ACTIVITY_KEY = ["game_name", "uid"]
-_NO_LOGIN = "\u0000"
 
 
 def activity_strings(active: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -72,17 +71,12 @@ def activity_range(
         F.col("reg_date").alias("from_day"),
     )
     rows = prev_rows.unionByName(seed_rows)
-    acts = activity_strings(active, first, last).withColumnRenamed("uid", "join_uid")
+    acts = activity_strings(active, first, last)
 
-    # A row without a usable uid can never be active.  Instead of one hot NULL bucket it
-    # joins on a key no login can have (a control character and a hash of the row), so
-    # such rows spread over all partitions and match nothing.
-    join_uid = F.when(F.col("uid").isNotNull(), F.col("uid")).otherwise(
-        F.concat(F.lit(_NO_LOGIN), F.xxhash64(*ROW_COLUMNS, "base").cast("string"))
-    )
-    joined = rows.withColumn("join_uid", join_uid).join(
-        acts.where(~F.col("join_uid").startswith(_NO_LOGIN)), ["game_name", "join_uid"], "left"
-    )
+    # A row without a uid can never be active, so such rows stay out of the join.
+    usable = rows.where(F.col("uid").isNotNull()).join(acts, ["game_name", "uid"], "left")
+    idle = rows.where(F.col("uid").isNull()).withColumn("activity", F.lit(None).cast("string"))
+    joined = usable.unionByName(idle)
     both = joined.withColumn("activity", F.coalesce(F.col("activity"), F.repeat(F.lit("0"), width)))
     if last_day_only:
         per_day = both.withColumn("dtstatdate", F.lit(last))

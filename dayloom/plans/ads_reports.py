@@ -252,13 +252,15 @@ def staging_day_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     collapse before anything is counted per day.
     """
     st = landed.ads_staging(spark, tables_dir)
-    per_row = st.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    weight = F.col("copies").cast("decimal(38,9)")
+    total = lambda c: F.sum(blank_to_decimal(c)).cast("decimal(38,9)")
+    per_row = st.groupBy(*STAGING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"), total("spend").alias("spend_sum"), total("install").alias("install_sum")
+    )
     return per_row.groupBy("imp_date").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(blank_to_decimal("spend") * weight).cast("decimal(38,9)").alias("spend_total"),
-        F.sum(blank_to_decimal("install") * weight).cast("decimal(38,9)").alias("install_total"),
+        F.sum("spend_sum").cast("decimal(38,9)").alias("spend_total"),
+        F.sum("install_sum").cast("decimal(38,9)").alias("install_total"),
         F.sum(F.when(F.col("install").isNull(), F.col("copies")).otherwise(0)).cast("long").alias("null_installs"),
     )
 

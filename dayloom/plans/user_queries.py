@@ -81,7 +81,7 @@ def register_rebuild_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_dedupe(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """End-of-window snapshot with one row per (game, os, uid) and its earliest registration."""
     prev = landed.user_reg_prev(spark, tables_dir)
-    events = register_keys(landed.register_log(spark, tables_dir), WINDOW_FIRST, WINDOW_LAST, tz)
+    events = register_keys(landed.register_log(spark, tables_dir), dt.date(1900, 1, 1), dt.date(2999, 12, 31), tz)
     return dedupe_snapshot(prev, events, WINDOW_LAST)
 
 

@@ -63,7 +63,7 @@ def read_ad_list_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Cell texts an ad-manager export uses for "no value", read as NULL.
-EXPORT_NULL_TOKENS = ["", "N/A", "n/a", "-"]
+EXPORT_NULL_TOKENS = ["", "N/A", "n/a"]
 
 
 def read_export_csv(spark: SparkSession, path: str, null_tokens: list[str] | None = None) -> DataFrame:

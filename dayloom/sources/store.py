@@ -105,51 +105,82 @@ class DayTable:
     # ---- commit log --------------------------------------------------------------
 
     def committed_days(self) -> list:
-        """Days whose last write finished, oldest first (one marker file per day)."""
-        names = list_names(self.spark, f"{self.root}/{COMMITS}")
+        """Days whose last write finished, oldest first.
+
+        Each change of a day adds a marker with the next number; the last one tells its state.
+        """
+        names = [day for day, (_, state) in self._marks().items() if state == "done"]
         if isinstance(self.day_type, T.DateType):
             return sorted(dt.date.fromisoformat(n) for n in names)
         return sorted(names)
 
+    def _marks(self) -> dict[str, tuple[int, str]]:
+        """The last marker of each day: its number and state."""
+        last: dict[str, tuple[int, str]] = {}
+        for name in list_names(self.spark, f"{self.root}/{COMMITS}"):
+            day, _, mark = name.partition("@")
+            number, _, state = (mark or "0.done").partition(".")
+            last[day] = max(last.get(day, (-1, "")), (int(number), state))
+        return last
+
+    def _mark(self, days: Iterable, state: str) -> None:
+        marks = self._marks()
+        for text in {_day_text(d) for d in days if d is not None}:
+            touch(self.spark, f"{self.root}/{COMMITS}/{text}@{marks.get(text, (0, ''))[0] + 1}.{state}")
+
     def _commit(self, days: Iterable) -> None:
-        """Record finished days: an empty marker per day, written after the data is in place."""
-        for d in days:
-            touch(self.spark, f"{self.root}/{COMMITS}/{_day_text(d)}")
+        """Record finished days, after their data is in place."""
+        self._mark(days, "done")
 
     # ---- writes ------------------------------------------------------------------
 
     def clear_day(self, day) -> None:
-        """Leave ``day`` without rows: its partition is overwritten by an empty file."""
+        """Leave ``day`` without rows, and no longer finished: its partition becomes an empty file."""
+        self._mark([day], "open")
         empty = self.spark.createDataFrame([], self.schema).drop(self.day_col)
-        empty.write.mode("overwrite").parquet(f"{self.root}/{self.day_col}={_day_text(day)}")
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else _day_text(day)
+        empty.write.mode("overwrite").parquet(f"{self.root}/{self.day_col}={name}")
 
     def replace_days(self, df: DataFrame, days: Iterable) -> int:
         """Replace each listed day with the rows of ``df`` for it; return rows written.
 
-        Rows of ``df`` outside ``days`` are an error in the caller and are filtered out.
-        Columns are selected by name, never by position.  Listed days without rows end
-        up empty.
+        A row of ``df`` outside ``days`` fails the job and leaves the table as it was; None in
+        ``days`` stands for rows without a day.  Columns are selected by name, never by
+        position.  Listed days without rows end up empty.  A day counts as unfinished while
+        it is replaced, so a crash on the way leaves it to be built again.
         """
         days = [d for d in days]
         out = df.select(*self.columns)
         if days:
-            out = out.where(F.col(self.day_col).isin([self._lit(d) for d in days]))
+            col = F.col(self.day_col)
+            listed = F.coalesce(col.isin([self._lit(d) for d in days if d is not None]), F.lit(None in days))
+            stray = F.raise_error(F.concat(F.lit("row outside the days to replace: "), F.coalesce(col.cast("string"), F.lit("no day"))))
+            out = out.withColumn(self.day_col, F.when(listed, col).otherwise(stray.cast(self.day_type)))
         obs = Observation("written")
-        out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self.day_col).alias("days"))
+        out = out.observe(
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(self.day_col).alias("days"),
+            F.count_if(F.col(self.day_col).isNull()).alias("without_day"),
+        )
         if self.cluster_by:
             # The partitioned writer sorts by the day anyway; adding the cluster columns
             # to that sort keeps them clustered in each file at no extra shuffle.
             out = out.sortWithinPartitions(self.day_col, *self.cluster_by)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.day_col)
-            .parquet(self.root)
-        )
+        finished = {_day_text(d) for d in self.committed_days()}
+        replaced = [d for d in days if d is not None and _day_text(d) in finished]
+        self._mark(replaced, "open")
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.day_col)
+        try:
+            writer.parquet(self.root)
+        except Exception:
+            # Partitions change only when all tasks have ended well, so the old days still stand.
+            self._commit(replaced)
+            raise
         metrics = obs.get
         written_days = {_day_text(d) for d in (metrics.get("days") or [])}
         for d in days:
-            if _day_text(d) not in written_days:
+            if not metrics.get("without_day") if d is None else _day_text(d) not in written_days:
                 self.clear_day(d)
         self._commit(days)
         return int(metrics.get("rows") or 0)
