@@ -13,6 +13,8 @@ from dayloom.session import new_work_dir
 
 SLICE_BYTES = 1 << 20
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
@@ -38,11 +40,16 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
     Later steps neither recompute it nor lose it with an executor, and Spark knows its
-    size when it plans joins.
+    size when it plans joins.  The shuffle files behind it are deleted once it is written.
     """
     spark = df.sparkSession
     path = work_dir(spark, label) + "/table"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
