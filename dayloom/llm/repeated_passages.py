@@ -1,7 +1,7 @@
 """Remove passages that an earlier document has already, by distributed prefix doubling.
 
-Positions are ranked by the text that follows them, first by 25 bytes, then by the bytes around,
-then by the full 50; a position leaves as soon as its text is unique.  The first rank needs no
+Positions are ranked by the text that follows them, first by 25 bytes, then by 38, then by the full
+50; a position leaves as soon as its text is unique.  The first rank needs no
 more than the smallest 25-byte hash of every 50-byte string: equal strings have it at the same
 place, so about one position in thirteen enters.  Spark sorts positions by rank; only those whose
 surroundings differ between documents go on to the comparison of single 50-byte strings.
@@ -27,6 +27,10 @@ from dayloom.llm.tables import documents, saved, slices
 LENGTH = 50
 FIRST = 25
 WINDOW = LENGTH - FIRST + 1
+HALF = WINDOW // 2
+
+BLOCK = 1 << 18
+"""Bytes of text hashed at once, so that the arrays stay in a core's cache."""
 
 
 def _sliding(values: np.ndarray, size: int, least: np.ufunc) -> np.ndarray:
@@ -59,33 +63,61 @@ def anchors(rolled: Rolling, begin: np.ndarray, end: np.ndarray) -> tuple[np.nda
 
 
 def _rank_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in slices(batches):
+    """Anchors with their rank; ``place`` holds a hash of the bytes around, then the position."""
+    for rows, texts in slices(batches, BLOCK):
         flat = flatten(texts)
         rolled = Rolling(flat.data)
         at, grams, text = anchors(rolled, flat.begin, flat.end)
         around = rolled.spans(np.maximum(at - WINDOW + 1, flat.begin[text]), np.minimum(at + LENGTH, flat.end[text]))
+        place = (around >> np.uint64(32) << np.uint64(32)) | (at - flat.begin[text]).astype(np.uint64)
         doc = rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text))
-        yield pa.RecordBatch.from_arrays(
-            [doc, pa.array((at - flat.begin[text]).astype(np.int32)), pa.array(grams.view(np.int64)), pa.array((around >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-            ["doc_id", "at", "rank", "around"],
-        )
+        yield pa.RecordBatch.from_arrays([doc, pa.array(grams.view(np.int64)), pa.array(place.view(np.int64))], ["doc_id", "rank", "place"])
+
+
+def _opened(rows: pa.RecordBatch, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The positions listed in the column ``open``, and the text of each."""
+    lists = rows.column(rows.schema.get_field_index("open"))
+    return lists.flatten().to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+
+
+def _rank_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranks of the anchors ``open`` with 13 more bytes on the left, and on the right.
+
+    A 50-byte string around an anchor holds one of the two.  ``low`` is the first start of the
+    ``HALF`` strings that hold it.
+    """
+    for rows, texts in slices(batches, BLOCK):
+        flat = flatten(texts)
+        rolled = Rolling(flat.data)
+        at, text = _opened(rows, texts)
+        doc = rows.column(rows.schema.get_field_index("doc_id"))
+        for before, after, low in ((HALF, 0, at - WINDOW + 1), (0, HALF, at - HALF + 1)):
+            start, stop = flat.begin[text] + at - before, flat.begin[text] + at + FIRST + after
+            good = np.flatnonzero((start >= flat.begin[text]) & (stop <= flat.end[text]))
+            ranks = rolled.spans(start[good], stop[good])
+            yield pa.RecordBatch.from_arrays([doc.take(pa.array(text[good])), pa.array(low[good].astype(np.int32)), pa.array(ranks.view(np.int64))], ["doc_id", "at", "rank"])
 
 
 def _rank_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all 50-byte strings that contain one of the anchors ``open``."""
-    for rows, texts in slices(batches):
+    """Hashes of the ``HALF`` 50-byte strings from each position ``open`` on."""
+    for rows, texts in slices(batches, BLOCK):
         flat = flatten(texts)
-        hashes = Rolling(flat.data).windows(LENGTH)
-        lists = rows.column(rows.schema.get_field_index("open"))
-        at = lists.flatten().to_numpy().astype(np.int64)
-        text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+        low, text = _opened(rows, texts)
+        first = np.maximum(low, 0) + flat.begin[text]
+        stop = np.minimum(low + HALF + flat.begin[text], flat.end[text] - LENGTH + 1)
+        some = first < stop
         wanted = np.zeros(len(flat.data) + 1, np.int64)
-        np.add.at(wanted, np.maximum(flat.begin[text] + at - WINDOW + 1, flat.begin[text]), 1)
-        np.add.at(wanted, np.maximum(np.minimum(flat.begin[text] + at, flat.end[text] - LENGTH) + 1, np.maximum(flat.begin[text] + at - WINDOW + 1, flat.begin[text])), -1)
+        np.add.at(wanted, first[some], 1)
+        np.add.at(wanted, stop[some], -1)
         start = np.flatnonzero(np.cumsum(wanted) > 0)
+        hashes = Rolling(flat.data).spans(start, start + LENGTH)
         text = np.searchsorted(flat.end, start, side="right")
         doc = rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([doc, pa.array((start - flat.begin[text]).astype(np.int32)), pa.array(hashes[start].view(np.int64))], ["doc_id", "at", "rank"])
+        yield pa.RecordBatch.from_arrays([doc, pa.array((start - flat.begin[text]).astype(np.int32)), pa.array(hashes.view(np.int64))], ["doc_id", "at", "rank"])
+
+
+def _positions(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id").agg(F.collect_list("at").alias("open"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -95,17 +127,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    ranked = texts.mapInArrow(_rank_anchors, f"{key}, at int, rank long, around int")
-    ranked = ranked.selectExpr(
+    ranked = texts.mapInArrow(_rank_anchors, f"{key}, rank long, place long")
+    ranked = ranked.selectExpr("doc_id", "rank", "int(place & 4294967295) AS at", "shiftright(place, 32) AS around").selectExpr(
         "*",
         "min(doc_id) OVER (PARTITION BY rank, around) AS first",
         "min(doc_id) OVER (PARTITION BY rank) AS least", "max(doc_id) OVER (PARTITION BY rank) AS most",
         "min(around) OVER (PARTITION BY rank) != max(around) OVER (PARTITION BY rank) AS varied",
     )
-    shared = saved(ranked.where("least != most AND (varied OR doc_id > first)").select("doc_id", "at", "varied", (F.col("doc_id") > F.col("first")).alias("covered")), "shared-anchors")
+    shared = saved(ranked.where("least != most AND (varied OR doc_id > first)").selectExpr("doc_id", "at", "doc_id > first AS covered"), "shared-anchors")
+
+    sides = texts.join(_positions(shared.where("NOT covered")), "doc_id").mapInArrow(_rank_sides, f"{key}, at int, rank long")
+    sides = sides.selectExpr("doc_id", "at", "min(doc_id) OVER (PARTITION BY rank) != max(doc_id) OVER (PARTITION BY rank) AS met")
+    sides = saved(sides.where("met").select("doc_id", "at"), "shared-sides")
 
-    unclear = shared.where("varied AND NOT covered").groupBy("doc_id").agg(F.collect_list("at").alias("open"))
-    strings = texts.join(unclear, "doc_id").mapInArrow(_rank_strings, f"{key}, at int, rank long")
+    strings = texts.join(_positions(sides), "doc_id").mapInArrow(_rank_strings, f"{key}, at int, rank long")
     strings = strings.selectExpr("doc_id", "at", "doc_id > min(doc_id) OVER (PARTITION BY rank) AS covered").where("covered")
 
     spans = shared.where("covered").selectExpr("doc_id", f"greatest(at - {WINDOW - 1}, 0) AS start", f"at + {LENGTH} AS stop")
