@@ -64,13 +64,17 @@ def json_scalar(data: Column | str, key: str) -> Column:
     again as a variant to tell a nested value from a string that starts with a bracket.
     """
     d = _col(data)
-    raw = F.get_json_object(d, f"$.{key}")
-    looks_nested = raw.startswith("{") | raw.startswith("[")
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(d), f"$.{key}", "variant"))
     nested = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
-    # Nested CASE branches are evaluated lazily, so the variant parse runs only for the
-    # rare values that start with a bracket.
-    return F.when(looks_nested, F.when(nested, F.lit(None).cast("string")).otherwise(raw)).otherwise(raw)
+
+    def text(raw: Column) -> Column:
+        # Nested CASE branches are evaluated lazily, so the variant parse runs only for the
+        # rare values that start with a bracket.
+        looks_nested = raw.startswith("{") | raw.startswith("[")
+        return F.when(looks_nested, F.when(nested, F.lit(None).cast("string")).otherwise(raw)).otherwise(raw)
+
+    # As the element of an array the value is read once, however often the rule names it.
+    return F.transform(F.array(F.get_json_object(d, f"$.{key}")), text)[0]
 
 
 def is_json_object(data: Column | str) -> Column:

@@ -143,7 +143,7 @@ class UserStreams:
         """Store the batch's registrations and rebuild the snapshot days they change.
 
         Days are kept current up to the latest event day seen so far; a late row
-        rebuilds its own day and every later one.
+        rebuilds its own day and every later one, and the bitmaps built for them.
         """
         rows = self._register_rows(batch)
         obs = Observation(f"register_batch_{batch_id}")
@@ -153,8 +153,12 @@ class UserStreams:
         )
         touched, latest = obs.get.get("first"), obs.get.get("last")
         if touched is not None:
-            self.register_seen = max(filter(None, [self.register_seen, latest]))
+            # Days built before a restart count as seen.
+            self.register_seen = max(filter(None, [self.register_seen, latest, *self.wh.snapshot.committed_days()[-1:]]))
             self.rebuild_snapshot(touched, self.register_seen)
+            bitmaps = self.wh.bitmap.committed_days()
+            if bitmaps and touched <= bitmaps[-1]:
+                self.rebuild_bitmap(touched, bitmaps[-1])
 
     def on_login_batch(self, batch: DataFrame, batch_id: int, with_bitmap: bool = False) -> None:
         """Store the batch's per-user login counts, then rebuild the daily actives of the
@@ -167,7 +171,7 @@ class UserStreams:
             self.rebuild_daily_active(days)
             in_window = [d for d in days if self.first <= d <= self.last]
             if with_bitmap and in_window:
-                self.login_seen = max(filter(None, [self.login_seen, in_window[-1]]))
+                self.login_seen = max(filter(None, [self.login_seen, in_window[-1], *self.wh.bitmap.committed_days()[-1:]]))
                 self.rebuild_bitmap(in_window[0], self.login_seen)
 
     # ---- runners ------------------------------------------------------------------------

@@ -98,6 +98,30 @@ def test_restart_neither_loses_nor_repeats(spark, tables_odd):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_late_rows_after_a_restart_reach_later_days(spark):
+    # Players and events made up for this test.
+    def log(*events):
+        rows = [(dt.datetime(2025, 3, day, 4), "g", f'{{"uid": "{uid}", "platform": "ios"}}', dt.datetime(2025, 3, 5)) for day, uid in events]
+        return spark.createDataFrame(rows, EVENT_LOG)
+
+    wh = Warehouse(spark, new_work_dir(spark, "late-rows"))
+    none = wh.snapshot.read(), wh.bitmap.read()
+
+    def started():
+        streams = UserStreams(wh, *none, FIRST, dt.date(2025, 3, 3))
+        streams.checkpoint = "late-rows"
+        return streams
+
+    before = started()
+    before.on_register_batch(log((1, "a"), (3, "b")), 0)
+    before.on_login_batch(log((3, "a")), 0, with_bitmap=True)
+    started().on_register_batch(log((2, "c")), 1)
+    started().on_login_batch(log((2, "a")), 1, with_bitmap=True)
+    uids = [sorted(r["uid"] for r in wh.snapshot.scan_day(dt.date(2025, 3, day)).collect()) for day in (1, 2, 3)]
+    assert uids == [["a"], ["a", "c"], ["a", "b", "c"]]
+    assert {r["uid"]: r["bitmap"] for r in wh.bitmap.scan_day(dt.date(2025, 3, 3)).collect()} == {"a": "111", "b": "1", "c": "10"}
+
+
 def test_export_files_import_once(spark, tables_small):
     from dayloom.operators.ads import export_rows
     from dayloom.sources.schemas import EXPORT_LINES
