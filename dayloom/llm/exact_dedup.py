@@ -135,15 +135,22 @@ def copy_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    names = {"fingerprint": "copy_print", "text_sha256": "copy_sha", "keep_id": "copy_keep"}
-    groups = copy_groups(docs, fingerprints(docs)).select(*(F.col(a).alias(b) for a, b in names.items()))
-    same = (F.xxhash64(whole_text()) == F.col("copy_print")) & (F.sha2(whole_text(), 256) == F.col("copy_sha"))
-    found = docs.join(groups, same, "left")
-    alone = found.where(F.col("copy_print").isNull()).select(*docs.columns)
-    last = found.where(F.col("doc_id").eqNullSafe(F.col("copy_keep")) & F.col("copy_print").isNotNull())
-    one = last.groupBy("copy_print", "copy_sha").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return alone.unionByName(one)
+    """``docs`` with one row of each group of equal texts.
+
+    Rows to drop are found by id and fingerprint, so texts are neither sorted nor gathered by
+    group.  Only rows that repeat both id and text are compared whole, to leave one of them.
+    """
+    rows = fingerprints(docs)
+    found = rows.join(copy_groups(docs, rows), ["fingerprint", "text_sha256"])
+    found = found.groupBy(F.col("doc_id").alias("copy_id"), F.col("fingerprint").alias("copy_print")).agg(
+        F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("copy_last"), F.count(F.lit(1)).alias("copy_rows")
+    )
+    found = saved(found.where("NOT copy_last OR copy_rows > 1"), "extra-copies")
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64(whole_text()) == F.col("copy_print"))
+    others = docs.join(found, same, "left_anti")
+    twins = docs.join(found.where("copy_last"), same, "left_semi")
+    one = twins.groupBy(F.sha2(whole_text(), 256), "doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return others.unionByName(one)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
