@@ -162,12 +162,14 @@ def rejected_rows(pairs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def replace_staging_days(staging: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Staging rows whose day the new rows do not cover, plus all the new rows.
+def replace_staging_days(staging: DataFrame, new_rows: DataFrame, insights: DataFrame) -> DataFrame:
+    """Staging rows of days without insights, plus all the new rows.
+
+    A day whose ads are all unlisted is replaced too, as the range load does.
 
     The covered days are a small set (one row per day); the anti join against it is
     broadcast by size like any small dimension.
     """
-    covered = new_rows.select("imp_date").where(F.col("imp_date").isNotNull()).distinct()
+    covered = insights.where("date_start = date_stop").select(F.col("date_start").alias("imp_date")).distinct()
     kept = staging.join(covered, "imp_date", "left_anti")
     return kept.select(*STAGING_COLUMNS).unionByName(new_rows.select(*STAGING_COLUMNS))

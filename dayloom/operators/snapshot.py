@@ -60,7 +60,6 @@ def register_range(
     events: DataFrame,
     first: dt.date,
     last: dt.date,
-    spread_hot: bool | None = None,
     chunk: int = 4096,
 ) -> DataFrame:
     """Snapshot rows for every day ``first``..``last``, from the state of ``first - 1``.
@@ -69,17 +68,16 @@ def register_range(
     ``events`` has (reg_date, game_name, os, uid) with ``reg_date`` the event's local day,
     already limited to the range.  Output columns: dtstatdate, reg_date, game_name, os, uid.
 
-    ``spread_hot`` (default: on for ranges longer than one day) splits every group of
-    stored copies into pieces of at most ``chunk`` copies and hashes the pieces over all
+    Every group of copies is split into pieces of at most ``chunk`` copies, hashed over all
     tasks before rows are multiplied back, so one key stored millions of times does not
-    generate all its rows in one task.  The extra shuffle carries one compact row per
-    key and piece, small next to a range's output of one row per key and day.
+    generate all its rows in one task.  That shuffle carries one compact row per key and
+    piece.  Stored rows with a NULL key are neither grouped nor shuffled.
     """
     # Stored copies of a row travel as one row with a count; so do repeated events.
-    prev = previous.groupBy(*STATE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    prev = previous.where(has_key()).groupBy(*STATE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     daily = daily_counts(events)
 
-    joined = prev.where(has_key()).join(key_histories(daily), KEY, "full")
+    joined = prev.join(key_histories(daily), KEY, "full")
     carried = F.col("copies").isNotNull()
     rows = joined.select(
         *KEY,
@@ -88,10 +86,7 @@ def register_range(
         F.coalesce(F.col("copies"), F.lit(1)).cast("long").alias("copies"),
         "hist",
     )
-    spread = spread_hot if spread_hot is not None else last > first
-    if spread:
-        rows = _spread_copies(rows, chunk)
-    per_day = rows.withColumn("dtstatdate", F.explode(_days(F.col("from_day"), last)))
+    per_day = _spread_copies(rows, chunk).withColumn("dtstatdate", F.explode(_days(F.col("from_day"), last)))
     upto = F.filter(F.col("hist"), lambda e: e["day"] <= F.col("dtstatdate"))
     product = F.aggregate(upto, F.lit(1).cast("long"), lambda acc, e: acc * e["n"])
     counted = per_day.withColumn("rows", F.col("copies") * F.coalesce(product, F.lit(1).cast("long")))
@@ -99,26 +94,30 @@ def register_range(
 
     # Rows with a NULL key never match anything: they skip the join and appear once per
     # copy and day (stored rows from the first day, events from their own day).
-    prev_loose = prev.where(~has_key()).select(*STATE_COLUMNS, "copies", F.lit(first).alias("from_day"))
+    prev_loose = previous.where(~has_key()).select(
+        *STATE_COLUMNS, F.lit(1).cast("long").alias("copies"), F.lit(first).alias("from_day")
+    )
     ev_loose = daily.where(~has_key()).select(
         F.col("day").alias("reg_date"), *KEY, F.col("n").alias("copies"), F.col("day").alias("from_day")
     )
-    loose = prev_loose.unionByName(ev_loose)
-    if spread:
-        loose = _spread_copies(loose, chunk)
+    loose = prev_loose.unionByName(_spread_copies(ev_loose, chunk))
     loose = loose.withColumn("dtstatdate", F.explode(_days(F.col("from_day"), last)))
     return keyed_out.unionByName(repeat_rows(loose.select(*OUTPUT_COLUMNS, "copies"), "copies").select(*OUTPUT_COLUMNS))
 
 
 def _spread_copies(rows: DataFrame, chunk: int) -> DataFrame:
     """Split each row's ``copies`` into pieces of at most ``chunk`` and hash the pieces
-    over all tasks (one compact row per piece)."""
+    over all tasks (one compact row per piece).
+
+    The number of tasks is given, as Spark would merge tasks by the size of the compact rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.sequence(F.lit(0).cast("long"), (F.ceil(F.col("copies") / F.lit(chunk)) - 1).cast("long"))
     size = F.least(F.lit(chunk).cast("long"), F.col("copies") - F.col("_piece") * F.lit(chunk))
     return (
         rows.withColumn("_piece", F.explode(pieces))
         .withColumn("copies", size)
-        .repartition(*KEY, "reg_date", "_piece")
+        .repartition(tasks, *KEY, "reg_date", "_piece")
         .drop("_piece")
     )
 

@@ -160,7 +160,7 @@ def acquisition_vs_registration(spark: SparkSession, tables_dir: str) -> DataFra
 def adset_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, spend, installs and loaded days per campaign and ad set over all staging days."""
     new_rows = ingest(landed.ad_insights(spark, tables_dir), landed.ad_list(spark, tables_dir))
-    staging = replace_staging_days(landed.ads_staging(spark, tables_dir), new_rows)
+    staging = replace_staging_days(landed.ads_staging(spark, tables_dir), new_rows, landed.ad_insights(spark, tables_dir))
     return staging.groupBy("campaign_name", "adset_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(blank_to_decimal("spend")), _zero_dec()).alias("spend"),
@@ -401,3 +401,20 @@ def install_to_active_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
             "active_d7"
         ),
     )
+
+
+def cost_per_retained_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window day, game and os: ad spend divided by the day's new players active seven days later.
+
+    Only registrations make players: an install without one adds none, but its spend counts.
+    ``retained`` is NULL where the seventh day is after the window.
+    """
+    from dayloom.plans.user_reports import retention_cohorts
+
+    spent = acquisition_vs_registration(spark, tables_dir).select("day", "game_name", "os", "spend", "new_keys")
+    cohorts = retention_cohorts(spark, tables_dir).select(F.col("reg_date").alias("day"), "game_name", "os", "d7")
+    retained = F.when(F.date_add("day", 7) <= F.lit(WINDOW_LAST), F.coalesce("d7", F.lit(0).cast("long")))
+    joined = spent.join(cohorts, ["day", "game_name", "os"], "left").withColumn("retained", retained)
+    return joined.select(
+        "day", "game_name", "os", "spend", "new_keys", "retained", _ratio("spend", "retained").alias("cost_per_retained")
+    )

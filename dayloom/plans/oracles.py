@@ -87,7 +87,7 @@ INGEST_SQL = f"""(SELECT DISTINCT date_start AS imp_date,
 
 STAGING_SQL = f"""(SELECT imp_date, campaign_name, adset_name, os, age, gender, date_start, date_stop, spend,
         impressions, reach, clicks, install FROM ads_staging
-  WHERE imp_date NOT IN (SELECT imp_date FROM {INGEST_SQL} g)
+  WHERE coalesce(imp_date NOT IN (SELECT date_start FROM ad_insights WHERE date_start = date_stop), true)
   UNION ALL SELECT * FROM {INGEST_SQL} h)"""
 
 

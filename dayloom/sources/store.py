@@ -156,6 +156,9 @@ class DayTable:
             listed = F.coalesce(col.isin([self._lit(d) for d in days if d is not None]), F.lit(None in days))
             stray = F.raise_error(F.concat(F.lit("row outside the days to replace: "), F.coalesce(col.cast("string"), F.lit("no day"))))
             out = out.withColumn(self.day_col, F.when(listed, col).otherwise(stray.cast(self.day_type)))
+        if days:
+            # Else each task would write a file for each day.  Large days are split, small ones merged.
+            out = out.hint("rebalance", F.col(self.day_col))
         obs = Observation("written")
         out = out.observe(
             obs,

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dayloom.plans.game_repair import repair_activity_games, repair_register_games
 from dayloom.plans.user_jobs import build_activity_days, build_register_days, day_list, resume_register
 from dayloom.plans.warehouse import Warehouse
 from dayloom.sources import landed
@@ -178,8 +179,50 @@ def test_hot_copies_spread_gives_same_rows(spark):
         [(D2, "alpha", "gp", "hot"), (D2, "alpha", "gp", "hot"), (D3, "alpha", "gp", "new")],
         "reg_date date, game_name string, os string, uid string",
     )
-    spread = register_range(prev, events, D2, D3, spread_hot=True, chunk=1000)
-    plain = register_range(prev, events, D2, D3, spread_hot=False)
+    spread = register_range(prev, events, D2, D3, chunk=1000)
+    plain = register_range(prev, events, D2, D3, chunk=1000000)
     a, b = spread.groupBy(*spread.columns).count(), plain.groupBy(*plain.columns).count()
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert spread.where("uid = 'hot' AND dtstatdate = DATE'2024-01-03'").count() == 20000
+
+
+def test_equal_rows_without_uid_are_made_by_several_tasks(spark):
+    from dayloom.operators.snapshot import register_range
+
+    # One large group of equal rows and one of equal events, made up for the test.
+    columns = "reg_date date, game_name string, os string, uid string"
+    prev = spark.createDataFrame([(D1, "alpha", "gp", None)] * 8000, columns).repartition(4)
+    events = spark.createDataFrame([(D2, "alpha", "gp", None)] * 8000, columns)
+    out = register_range(prev, events, D2, D2, chunk=500).groupBy("reg_date", F.spark_partition_id().alias("task")).count()
+    for day in (D1, D2):
+        counts = [r["count"] for r in out.where(F.col("reg_date") == F.lit(day)).collect()]
+        assert sum(counts) == 8000 and len(counts) > 1
+
+
+def test_range_writes_few_files_per_day(spark, three_days):
+    _, reg, _ = three_days
+    wh = Warehouse(spark, new_work_dir(spark, "files-test"))
+    build_register_days(wh, reg, D1, D3)
+    assert len(wh.snapshot.read().inputFiles()) == 3
+
+
+def test_repair_changes_the_chosen_game_only(spark, three_days):
+    _, reg, logins = three_days
+    both = reg.union(reg.withColumn("game_name", F.lit("beta")))
+    played = logins.union(logins.withColumn("game_name", F.lit("beta")))
+    wh = Warehouse(spark, new_work_dir(spark, "repair-test"))
+    with pytest.raises(GapError):
+        repair_register_games(wh, both, ["alpha"], D2, D3)
+    build_register_days(wh, both, D1, D1)
+    build_activity_days(wh, played, D1, D1)
+    # Days 2 and 3 are first built without their events, as if all had landed late.
+    build_register_days(wh, both.limit(0), D2, D3)
+    build_activity_days(wh, played.limit(0), D2, D3)
+    for _ in range(2):
+        repair_register_games(wh, both, ["alpha"], D2, D3)
+        repair_activity_games(wh, played, ["alpha"], D2, D3)
+        day = wh.bitmap.scan_day(D3)
+        found = {(r.game_name, r.uid, r.os, r.reg_date): r.bitmap for r in day.collect()}
+        assert day.count() == 10
+        assert found["alpha", "u2", "ios", D1] == "101" and found["alpha", "u3", "ios", D2] == "10"
+        assert {k[1]: v for k, v in found.items() if k[0] == "beta"} == {"u1": "100", "u2": "100", "u4": "100"}
