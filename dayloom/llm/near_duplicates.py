@@ -3,9 +3,11 @@
 A document is its set of word shingles.  If two sets reach the similarity, few elements differ.
 So when hashing deals all elements out to parts, most parts of the two sets are the same.  Sets
 are kept by size band; each band has its number of parts.  A set of n elements differs from any
-partner in at most n/4 elements at similarity 0.8 (in general n(1-s)/2s), and hence in as many
+partner in at most n/4 elements at similarity 0.8 (in general n(1-s)/s), and hence in as many
 parts: of its parts, put in one order for all sets, it is enough to publish that many and one
 more.  The order takes parts with many elements first, as those are rarely equal by chance.
+There are half as many parts again as may differ, so that empty parts, which many sets have in
+common, are hardly ever published.
 
 Sets that share a signature are compared exactly, first with the hub of their bucket: the set
 that meets most others, which among many edited copies is their original.  Only where a bucket
@@ -62,13 +64,13 @@ def signatures(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     still be similar to its largest.
     """
     size = len(elements)
-    differ = size * (100 - percent) // (2 * percent)
+    differ = size * (100 - percent) // percent
     band = size.bit_length() - 1
     bands = [band, band - 1] if band and size * percent <= (1 << band) * 100 else [band]
     made = []
     for b in bands:
         largest = (1 << (b + 1)) * 100 // percent + 1
-        parts = largest * (100 - percent) // (2 * percent) + 2
+        parts = 3 * largest * (100 - percent) // (2 * percent) + 2
         part = (elements % np.uint64(parts)).astype(np.int64)
         counts = np.bincount(part, minlength=parts)
         with np.errstate(over="ignore"):

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows made up for these tests."""
 
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -69,6 +70,17 @@ def test_near_duplicates_share_a_component(docs):
     assert [found[i]["n_shingles"] for i in (3, 5, 6)] == [0, 0, 1]
 
 
+def test_sets_at_the_least_similarity_share_a_signature():
+    random = np.random.default_rng(5)
+    # Common elements, and those that only one of the two sets has: 0.8 each time.
+    for common, left, right in [(4, 0, 1), (8, 1, 1), (16, 0, 4), (24, 3, 3), (40, 5, 5), (40, 0, 10), (80, 10, 10), (400, 50, 50)]:
+        for _ in range(400):
+            drawn = random.integers(0, 1 << 64, common + left + right, np.uint64)
+            a, b = np.sort(drawn[: common + left]), np.sort(np.append(drawn[:common], drawn[common + left :]))
+            assert 5 * len(np.intersect1d(a, b)) == 4 * len(np.union1d(a, b))
+            assert len(np.intersect1d(near_duplicates.signatures(a), near_duplicates.signatures(b))), (common, left, right)
+
+
 def test_personal_data_spans(docs):
     found = by_id(personal_data.find_personal_data(docs))
     assert [s.split(":")[0] for s in found[7]["pattern_spans"].split(",")] == ["email", "ip", "phone", "card"]
