@@ -82,7 +82,7 @@ def signatures(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the number of shingles, a hash ``node`` of the set, and its signatures.
+    """``doc_id``, a hash of the text, the number of shingles, a hash ``node`` of the set, and its signatures.
 
     Equal sets are one node; each task gives a node's signatures once.
     """
@@ -102,20 +102,24 @@ def describe(docs: DataFrame) -> DataFrame:
             bounds = np.concatenate(([0], np.cumsum([len(s) for s in found]))).astype(np.int32)
             keys = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(rows.schema.get_field_index("doc_id")), pa.array(sizes.astype(np.int64)), pa.array(nodes.view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys))],
-                ["doc_id", "n_shingles", "node", "signatures"],
+                [
+                    *(rows.column(rows.schema.get_field_index(name)) for name in ("doc_id", "text_hash")),
+                    pa.array(sizes.astype(np.int64)), pa.array(nodes.view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys)),
+                ],
+                ["doc_id", "text_hash", "n_shingles", "node", "signatures"],
             )
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string("n_shingles long, node long, signatures array<long>").fields])
-    return docs.select("doc_id", "text").mapInArrow(describe_batches, schema)
+    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string("text_hash long, n_shingles long, node long, signatures array<long>").fields])
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(describe_batches, schema)
 
 
 def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
     """The shingles of each node in ``nodes``, from one document that has them.
 
+    Ids may repeat or be null, so the document is found by its id and the hash of its text.
     ``bins`` counts them by hash: where the bins of two sets differ, so do the sets, at least as much.
     """
-    chosen = described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    chosen = described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
@@ -125,7 +129,8 @@ def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
             columns = [pa.array([p.tobytes() for p in parts], pa.binary()), pa.array(bins, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([rows.column(rows.schema.get_field_index("node")), *columns], ["node", "elements", "bins"])
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("row.doc_id")) & (F.col("text_hash") == F.col("row.text_hash"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(chosen, same).select("node", "text")
     return saved(texts.mapInArrow(collect, "node long, elements binary, bins array<int>").dropDuplicates(["node"]), "shingle-sets")
 
 

@@ -70,6 +70,17 @@ def test_near_duplicates_share_a_component(docs):
     assert [found[i]["n_shingles"] for i in (3, 5, 6)] == [0, 0, 1]
 
 
+def test_near_duplicates_without_usable_ids(spark):
+    other = PROSE.replace("word", "term")
+    texts = [PROSE, PROSE.replace("word30 ", "other "), other, other.replace("term30 ", "other ")]
+    for ids in ([1, 2, 1, 3], [None, None, 1, 2]):
+        rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        described = near_duplicates.describe(rows)
+        sets = near_duplicates._sets(rows, described, described.select("node")).collect()
+        wanted = {near_duplicates.shingle_sets([t.encode()])[0].tobytes() for t in texts}
+        assert len(sets) == 4 and {bytes(r["elements"]) for r in sets} == wanted
+
+
 def test_sets_at_the_least_similarity_share_a_signature():
     random = np.random.default_rng(5)
     # Common elements, and those that only one of the two sets has: 0.8 each time.
