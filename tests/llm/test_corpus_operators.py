@@ -104,6 +104,27 @@ def test_licence_phrase(docs):
     assert (row["n_base"], row["first_word"], row["base_labels"]) == (1, 0, "mit")
 
 
+def test_licence_notices_with_changes(spark):
+    gnu = "You can redistribute it and/or modify it under the terms of the GNU %s as published by the Free Software Foundation"
+    charge = "Permission is hereby granted, free of charge, to any person "
+    cases = [
+        ("Redistribution and use in source and binary forms of the software as well as documentation, with or without modification, are permitted provided that the following conditions are met", "bsd"),
+        (charge + "obtaining a copy of this software and associated documentation files", "mit"),
+        (charge + "or organization obtaining a copy of the software and accompanying documentation covered by this license", "bsl-1"),
+        (gnu % "General Public License", "gpl"),
+        (gnu % "Lesser General Public License", "lgpl"),
+        (gnu % "Affero General Public License", "agpl"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+        ("Licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+        ("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License", "cc-by-nc-sa"),
+        ("The software is provided with source and binary forms; modification is permitted under conditions", ""),
+    ]
+    rows = spark.createDataFrame([(i, f"{PROSE} {text}. {PROSE}") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = by_id(licence_scan.scan_licences(rows))
+    assert [found[i]["labels"] for i in range(len(cases))] == [label for _, label in cases]
+    assert all(r["n_base"] == 0 and r["base_labels"] == "" for r in found.values())
+
+
 def test_passages_of_earlier_documents_go(docs):
     found, seen = by_id(repeated_passages.remove_repeats(docs)), set()
     for i, text in enumerate(TEXTS):
