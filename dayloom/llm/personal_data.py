@@ -178,13 +178,15 @@ def field_spans(text: str, found: list[Span], weights: np.ndarray) -> list[Span]
 def fit_shapes(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     """Train on at most ``sample_docs`` documents that contain a long number.
 
-    Spans found by pattern have its label; other long numbers count as none.
+    Spans found by pattern have its label; other long numbers count as none, unless they repeat
+    the last ten digits of a found span: those are likely the same number written another way.
     """
     examples = []
     for (text,) in docs.where(F.col("text").rlike("[0-9]{4}|[0-9]\\.[0-9]")).select("text").limit(sample_docs).toLocalIterator():
         found = pattern_spans(text)
+        known = {_digits(text[s:e])[-10:] for s, e, kind in found if kind != "email"}
         examples += [(_features(text, s, e), LABELS.index(kind)) for s, e, kind in found if kind != "email"]
-        examples += [(_features(text, s, e), LABELS.index("none")) for s, e in other_numbers(text, found)]
+        examples += [(_features(text, s, e), LABELS.index("none")) for s, e in other_numbers(text, found) if _digits(text[s:e])[-10:] not in known]
     return train_shapes(examples)
 
 

@@ -99,6 +99,13 @@ def test_personal_data_spans(docs):
     assert all(found[i]["spans"] == "" for i in range(11) if i != 7)
 
 
+def test_a_phone_number_written_in_two_ways(spark):
+    # Invented numbers.
+    texts = [f"call +1 (555) 555-{i:04} or (555) 555-{i:04} today" for i in range(100, 140)]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {r["masked"] for r in found.values()} == {"call [phone] or [phone] today"}
+
+
 def test_licence_phrase(docs):
     row = by_id(licence_scan.scan_licences(docs))[8]
     assert (row["n_base"], row["first_word"], row["base_labels"]) == (1, 0, "mit")
