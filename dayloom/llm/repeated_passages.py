@@ -1,8 +1,8 @@
-"""Remove passages that an earlier document has already, by distributed prefix doubling.
+"""Remove passages that an earlier document has already, by hashes of growing length.
 
-Positions are ranked by the text that follows them, first by 25 bytes, then by 38, then by the full
-50; a position leaves as soon as its text is unique.  The first rank needs no
-more than the smallest 25-byte hash of every 50-byte string: equal strings have it at the same
+Positions are compared by a hash of the text around them, first of 25 bytes, then of 38, then of
+the full 50, each taken from the text itself; a position leaves as soon as its text is unique.  The
+first comparison needs no more than the smallest 25-byte hash of every 50-byte string: equal strings have it at the same
 place, so about one position in thirteen enters.  Spark sorts positions by rank; only those whose
 surroundings differ between documents go on to the comparison of single 50-byte strings.
 
