@@ -52,10 +52,3 @@ def longest_streak(bitmap: Column | str) -> Column:
 
 def current_streak(bitmap: Column | str) -> Column:
     return F.length(F.regexp_extract(_col(bitmap), r"(1*)$", 1)).cast("int")
-
-
-def char_for_day(bitmap: Column | str, days_from_end: Column) -> Column:
-    """Character ``days_from_end`` places from the right end (0 = newest); NULL if short."""
-    b = _col(bitmap)
-    pos = F.length(b) - days_from_end
-    return F.when(pos >= 1, F.substring(b, pos, 1))

@@ -33,11 +33,6 @@ def blank_to_decimal(text: Column | str) -> Column:
     return F.when(c == "", F.lit("0")).otherwise(c).cast(METRIC)
 
 
-def lenient_decimal(text: Column | str) -> Column:
-    """Metric text as decimal(38,9) for reports: '' and non-numbers give NULL."""
-    return _col(text).try_cast(METRIC)
-
-
 def is_decimal_text(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike(_DECIMAL_TEXT), F.lit(False))
 

@@ -86,8 +86,3 @@ def activity_range(
     length = F.datediff(F.col("dtstatdate"), F.lit(first)) - F.col("from_idx") + 1
     bitmap = F.concat(F.col("base"), F.substring(F.col("activity"), F.col("from_idx") + 1, length))
     return per_day.select(F.col("dtstatdate"), *ROW_COLUMNS, bitmap.alias("bitmap"))
-
-
-def activity_day(previous: DataFrame, seeds: DataFrame, active: DataFrame, day: dt.date) -> DataFrame:
-    """The daily step for ``day``."""
-    return activity_range(previous, seeds, active, day, day)

@@ -86,7 +86,7 @@ def register_range(
         F.coalesce(F.col("copies"), F.lit(1)).cast("long").alias("copies"),
         "hist",
     )
-    per_day = _spread_copies(rows, chunk).withColumn("dtstatdate", F.explode(_days(F.col("from_day"), last)))
+    per_day = spread_copies(rows, chunk).withColumn("dtstatdate", F.explode(_days(F.col("from_day"), last)))
     upto = F.filter(F.col("hist"), lambda e: e["day"] <= F.col("dtstatdate"))
     product = F.aggregate(upto, F.lit(1).cast("long"), lambda acc, e: acc * e["n"])
     counted = per_day.withColumn("rows", F.col("copies") * F.coalesce(product, F.lit(1).cast("long")))
@@ -100,12 +100,12 @@ def register_range(
     ev_loose = daily.where(~has_key()).select(
         F.col("day").alias("reg_date"), *KEY, F.col("n").alias("copies"), F.col("day").alias("from_day")
     )
-    loose = prev_loose.unionByName(_spread_copies(ev_loose, chunk))
+    loose = prev_loose.unionByName(spread_copies(ev_loose, chunk))
     loose = loose.withColumn("dtstatdate", F.explode(_days(F.col("from_day"), last)))
     return keyed_out.unionByName(repeat_rows(loose.select(*OUTPUT_COLUMNS, "copies"), "copies").select(*OUTPUT_COLUMNS))
 
 
-def _spread_copies(rows: DataFrame, chunk: int) -> DataFrame:
+def spread_copies(rows: DataFrame, chunk: int) -> DataFrame:
     """Split each row's ``copies`` into pieces of at most ``chunk`` and hash the pieces
     over all tasks (one compact row per piece).
 
@@ -143,11 +143,6 @@ def seed_rows(previous: DataFrame, events: DataFrame, first: dt.date, last: dt.d
     return repeat_rows(both, "rows").select(F.col("reg_date").alias("dtstatdate"), *STATE_COLUMNS)
 
 
-def register_day(previous: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
-    """The daily step: yesterday's state joined with today's events, stamped with ``day``."""
-    return register_range(previous, events, day, day)
-
-
 def dedupe_snapshot(previous: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
     """One row per non-NULL key with its earliest registration day; NULL-key rows kept apart.
 

@@ -10,6 +10,7 @@ the JSON and local-day rules are written once:
 * ``@STAGING@`` - ads_staging with every insight day replaced by its ingest rows.
 * ``@FACT@``  - the typed cost fact of ``@STAGING@``.
 * ``@SQL:<job>@`` - another job's statement, as a subquery.
+* ``@INTIME:<job>@`` - the same over the log rows that landed on their own local day.
 
 The SQL is an independent statement of each job's result, used to test the Spark jobs.
 """
@@ -101,13 +102,22 @@ def fact_sql(staging: str) -> str:
    FROM {staging} s)"""
 
 
+def in_time(sql: str) -> str:
+    """``sql`` over the log rows that landed on their own local day."""
+    landed_day = LOCAL_DAY_SQL.replace("(time)", "(load_time)")
+    for log in ("register_log", "login_log"):
+        sql = sql.replace(f"FROM {log}", f"FROM (SELECT * FROM {log} WHERE {landed_day} <= {LOCAL_DAY_SQL}) in_time")
+    return sql
+
+
 def _include(sql: str) -> str:
-    """Replace ``@SQL:<job>@`` with that job's statement, as a subquery."""
-    while "@SQL:" in sql:
-        start = sql.index("@SQL:")
-        end = sql.index("@", start + 5)
-        name = sql[start + 5 : end]
-        sql = sql[:start] + "(" + (_HERE / f"{name}.sql").read_text() + ")" + sql[end + 1 :]
+    """Replace ``@SQL:<job>@`` and ``@INTIME:<job>@`` with that job's statement, as a subquery."""
+    for mark in ("@SQL:", "@INTIME:"):
+        while mark in sql:
+            start = sql.index(mark)
+            end = sql.index("@", start + 1)
+            statement = expand((_HERE / f"{sql[start + len(mark) : end]}.sql").read_text())
+            sql = sql[:start] + "(" + (in_time(statement) if mark == "@INTIME:" else statement) + ")" + sql[end + 1 :]
     return sql
 
 

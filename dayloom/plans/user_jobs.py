@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.events import DEFAULT_TZ
 from dayloom.operators.bitmap import activity_range
-from dayloom.operators.events import login_uids, register_keys
+from dayloom.operators.bitmap_checks import without_rows
+from dayloom.operators.events import login_uids, register_keys, union_games
 from dayloom.operators.snapshot import register_range
 from dayloom.plans.warehouse import Warehouse
 from dayloom.sources.store import GapError, gap_ok, previous_day
@@ -33,13 +34,18 @@ def checked_state(state: DataFrame, first: dt.date, allow_gap: bool = False) ->
     return state.where(F.col("dtstatdate") == F.lit(previous_day(first)))
 
 
+def one_log(log: DataFrame | dict[str, DataFrame]) -> DataFrame:
+    """A log of all games, also where each game has its own."""
+    return union_games(log) if isinstance(log, dict) else log
+
+
 def day_list(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
 def build_register_days(
     wh: Warehouse,
-    register_log: DataFrame,
+    register_log: DataFrame | dict[str, DataFrame],
     first: dt.date,
     last: dt.date,
     tz: str = DEFAULT_TZ,
@@ -51,20 +57,20 @@ def build_register_days(
     One day is the daily job; a range gives exactly what the daily job run day after day
     would, in a single Spark job.  ``previous`` names another table holding the state
     (for example the last snapshot of a warehouse being migrated); by default the state
-    is this table's own day before ``first``.
+    is this table's own day before ``first``.  The log may be one for each game, by game name.
     """
     if previous is None:
         wh.snapshot.check_gap(first, allow_gap)
         previous = wh.snapshot.scan_day(previous_day(first))
     else:
         previous = checked_state(previous, first, allow_gap)
-    events = register_keys(register_log, first, last, tz)
+    events = register_keys(one_log(register_log), first, last, tz)
     return wh.snapshot.replace_days(register_range(previous, events, first, last), day_list(first, last))
 
 
 def build_activity_days(
     wh: Warehouse,
-    login_log: DataFrame,
+    login_log: DataFrame | dict[str, DataFrame],
     first: dt.date,
     last: dt.date,
     tz: str = DEFAULT_TZ,
@@ -74,10 +80,10 @@ def build_activity_days(
     """Write the bitmap partitions ``first``..``last`` from the bitmaps of ``first - 1``.
 
     Needs the snapshot partitions of the same days: their rows with reg_date equal to
-    the day seed new bitmaps.  ``previous`` works as in ``build_register_days``.
+    the day seed new bitmaps.  ``previous`` works as in ``build_register_days``.  Bitmaps in
+    quarantine for the day before ``first`` are left out.
     """
-    committed = set(wh.snapshot.committed_days())
-    missing = [d for d in day_list(first, last) if d not in committed]
+    missing = [d for d in day_list(first, last) if not wh.snapshot.is_finished(d)]
     if missing:
         raise MissingInputError(f"registration snapshot not built for {missing[0]}; build it before the bitmap")
     if previous is None:
@@ -85,28 +91,22 @@ def build_activity_days(
         previous = wh.bitmap.scan_day(previous_day(first))
     else:
         previous = checked_state(previous, first, allow_gap)
+    if wh.quarantine.exists():
+        previous = without_rows(previous, wh.quarantine.scan_day(previous_day(first)))
     seeds = wh.snapshot.scan_where_equal("reg_date", first, last)
-    active = login_uids(login_log, first, last, tz)
+    active = login_uids(one_log(login_log), first, last, tz)
     out = activity_range(previous, seeds, active, first, last)
     return wh.bitmap.replace_days(out, day_list(first, last))
 
 
-def last_complete_day(wh_table, before: dt.date | None = None):
-    """The latest day whose write finished (recorded in the table's commit log)."""
-    days = [d for d in wh_table.committed_days() if before is None or d < before]
-    return days[-1] if days else None
-
-
 def resume_register(wh: Warehouse, register_log: DataFrame, last: dt.date, tz: str = DEFAULT_TZ) -> dt.date:
     """Continue the snapshot chain after a stop; returns the first day rebuilt.
 
-    Days up to the last complete one stay untouched; a half-written day after it is
-    replaced whole.
+    That is the first unfinished day, also where later days are finished: they follow from it.
     """
-    done = last_complete_day(wh.snapshot)
-    if done is None:
+    first = wh.snapshot.first_unfinished_day()
+    if first is None:
         raise MissingInputError("snapshot table has no complete day to resume from")
-    first = done + dt.timedelta(days=1)
     if first <= last:
         build_register_days(wh, register_log, first, last, tz)
     return first
@@ -114,10 +114,9 @@ def resume_register(wh: Warehouse, register_log: DataFrame, last: dt.date, tz: s
 
 def resume_activity(wh: Warehouse, login_log: DataFrame, last: dt.date, tz: str = DEFAULT_TZ) -> dt.date:
     """Continue the bitmap chain after a stop; returns the first day rebuilt."""
-    done = last_complete_day(wh.bitmap)
-    if done is None:
+    first = wh.bitmap.first_unfinished_day()
+    if first is None:
         raise MissingInputError("bitmap table has no complete day to resume from")
-    first = done + dt.timedelta(days=1)
     if first <= last:
         build_activity_days(wh, login_log, first, last, tz)
     return first

@@ -25,6 +25,7 @@ from dayloom.operators.events import (
 )
 from dayloom.operators.expand import repeat_rows
 from dayloom.operators.snapshot import KEY, seed_rows
+from dayloom.plans.state_jobs import quarantine_bitmaps
 from dayloom.plans.user_queries import WINDOW_FIRST, WINDOW_LAST, new_warehouse
 from dayloom.sources import landed
 
@@ -424,41 +425,11 @@ def active_from_bitmap(spark: SparkSession, tables_dir: str, first: dt.date = WI
 # ---- stored state checks ------------------------------------------------------------
 
 
-def bitmap_problems(bitmaps: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """One row per stored bitmap row and problem found in it."""
-    cols = ["dtstatdate", "reg_date", "game_name", "os", "uid", "bitmap"]
-    copies = bitmaps.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    snap_keys = snapshot.select("game_name", "os", "uid", "reg_date").distinct()
-    cond = (
-        copies["game_name"].eqNullSafe(snap_keys["game_name"])
-        & copies["os"].eqNullSafe(snap_keys["os"])
-        & copies["uid"].eqNullSafe(snap_keys["uid"])
-        & copies["reg_date"].eqNullSafe(snap_keys["reg_date"])
-    )
-    flagged = copies.join(snap_keys, cond, "left_anti").withColumn("missing", F.lit(True)).unionByName(
-        copies.join(snap_keys, cond, "left_semi").withColumn("missing", F.lit(False))
-    )
-    b = F.col("bitmap")
-    problems = F.array_compact(
-        F.array(
-            F.when(F.length(b) != F.datediff("dtstatdate", "reg_date") + 1, F.lit("length")),
-            F.when(b.rlike("[^01]"), F.lit("chars")),
-            F.when(~b.startswith("1"), F.lit("first")),
-            F.when(F.col("copies") > 1, F.lit("duplicate")),
-            F.when(F.col("missing"), F.lit("no_snapshot")),
-        )
-    )
-    per_copy = repeat_rows(flagged.withColumn("problems", problems), "copies")
-    return per_copy.select("game_name", "os", "uid", "reg_date", "bitmap", F.explode("problems").alias("problem"))
-
-
 def bitmap_state_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every faulty stored bitmap row, with each problem; the rows are also quarantined."""
-    problems = bitmap_problems(landed.user_bitmap_prev(spark, tables_dir), landed.user_reg_prev(spark, tables_dir))
-    wh = new_warehouse(spark, "bitmap-quarantine")
-    path = f"{wh.root}/bitmap_quarantine"
-    problems.write.mode("overwrite").parquet(path)
-    return spark.read.schema(problems.schema).parquet(path)
+    """Every faulty stored bitmap row, with each problem; the rows go to quarantine, where the next daily run leaves them."""
+    wh = new_warehouse(spark, "bitmap-validation")
+    quarantine_bitmaps(wh, landed.user_bitmap_prev(spark, tables_dir), landed.user_reg_prev(spark, tables_dir))
+    return wh.quarantine.read().select("game_name", "os", "uid", "reg_date", "bitmap", F.explode("problems").alias("problem"))
 
 
 def snapshot_bitmap_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,18 +6,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from dayloom.sources.schemas import BITMAP, COST_FACT, SNAPSHOT, STAGING
+from dayloom.sources.schemas import (
+    BITMAP, COST_FACT, LOGIN_PATCHES, PLAYER_SKETCHES, QUARANTINE, SNAPSHOT, SNAPSHOT_HISTORY, STAGING,
+)
 from dayloom.sources.store import DayTable
 
 SNAPSHOT_TABLE = "dwd_full_user_reg_d"
 BITMAP_TABLE = "dwm_full_user_active_bitmap"
 STAGING_TABLE = "etl_fb_ads"
 FACT_TABLE = "dwd_ads_cost_install"
+HISTORY_TABLE = "dwd_user_reg_history"
+QUARANTINE_TABLE = "bitmap_quarantine"
+PATCHES_TABLE = "late_login_patches"
+SKETCHES_TABLE = "daily_player_sketches"
 
 
 @dataclass
 class Warehouse:
-    """Day-partitioned tables of one tenant: staging, fact, snapshot and bitmap."""
+    """Day-partitioned tables of one tenant: staging, fact, snapshot and bitmap, and what keeps these right."""
 
     spark: SparkSession
     root: str
@@ -28,6 +34,10 @@ class Warehouse:
             BITMAP_TABLE: (BITMAP, "dtstatdate"),
             STAGING_TABLE: (STAGING, "imp_date"),
             FACT_TABLE: (COST_FACT, "dtstatdate"),
+            HISTORY_TABLE: (SNAPSHOT_HISTORY, "first_day"),
+            QUARANTINE_TABLE: (QUARANTINE, "dtstatdate"),
+            PATCHES_TABLE: (LOGIN_PATCHES, "day"),
+            SKETCHES_TABLE: (PLAYER_SKETCHES, "local_day"),
         }
         schema, day_col = schemas[name]
         # Snapshot files are clustered by reg_date so a day's new registrations (the
@@ -50,3 +60,19 @@ class Warehouse:
     @property
     def fact(self) -> DayTable:
         return self.table(FACT_TABLE)
+
+    @property
+    def history(self) -> DayTable:
+        return self.table(HISTORY_TABLE)
+
+    @property
+    def quarantine(self) -> DayTable:
+        return self.table(QUARANTINE_TABLE)
+
+    @property
+    def patches(self) -> DayTable:
+        return self.table(PATCHES_TABLE)
+
+    @property
+    def sketches(self) -> DayTable:
+        return self.table(SKETCHES_TABLE)

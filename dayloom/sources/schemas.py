@@ -30,6 +30,18 @@ BITMAP = _struct(
     ("dtstatdate", D), ("reg_date", D), ("game_name", S), ("os", S), ("uid", S), ("bitmap", S)
 )
 
+# Faulty bitmap rows set aside, each with its problems.
+QUARANTINE = T.StructType([*BITMAP.fields, T.StructField("problems", T.ArrayType(S), True)])
+
+# Changes of the snapshot: from first_day on there are so many copies of the row.
+SNAPSHOT_HISTORY = _struct(("first_day", D), ("reg_date", D), ("game_name", S), ("os", S), ("uid", S), ("copies", L))
+
+# Days on which stored bitmaps miss a late login.
+LOGIN_PATCHES = _struct(("day", D), ("game_name", S), ("uid", S), ("rows_patched", L))
+
+# One theta sketch of the players of each game and day.
+PLAYER_SKETCHES = _struct(("local_day", D), ("game_name", S), ("players", T.BinaryType()))
+
 AD_LIST = _struct(("ad_name", S), ("ad_id", L), ("attribution_setting", S))
 
 ACTION = T.StructType(

@@ -99,6 +99,19 @@ class DayTable:
         row = self.read().where(F.col(self.day_col) < self._lit(day)).agg(F.max(self.day_col)).first()
         return row[0] if row else None
 
+    def is_finished(self, day) -> bool:
+        """Whether ``day`` is complete; a table without commit markers is asked for rows instead."""
+        committed = self.committed_days()
+        return day in committed if committed else self.day_exists(day)
+
+    def first_unfinished_day(self):
+        """The first day missing after the oldest finished one, or None if no day is finished."""
+        committed = self.committed_days()
+        day = committed[0] if committed else None
+        while day in committed:
+            day = day + dt.timedelta(days=1)
+        return day
+
     def row_count(self, day) -> int:
         return self.scan_day(day).count()
 
@@ -174,11 +187,13 @@ class DayTable:
         replaced = [d for d in days if d is not None and _day_text(d) in finished]
         self._mark(replaced, "open")
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.day_col)
+        before = {d: self._files(d) for d in replaced}
         try:
             writer.parquet(self.root)
         except Exception:
-            # Partitions change only when all tasks have ended well, so the old days still stand.
-            self._commit(replaced)
+            # Partitions are swapped one after the other once all tasks have ended well.  Days
+            # that still hold their old files stand; any other stays unfinished.
+            self._commit(d for d, files in before.items() if files == self._files(d))
             raise
         metrics = obs.get
         written_days = {_day_text(d) for d in (metrics.get("days") or [])}
@@ -188,6 +203,9 @@ class DayTable:
         self._commit(days)
         return int(metrics.get("rows") or 0)
 
+    def _files(self, day) -> list[str]:
+        return sorted(list_names(self.spark, f"{self.root}/{self.day_col}={_day_text(day)}"))
+
     def replace_day(self, df: DataFrame, day) -> int:
         return self.replace_days(df, [day])
 
