@@ -86,11 +86,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Rolling:
-    """Hashes of any span of a sequence of 64-bit values (or bytes), each in constant time."""
+    """Hashes of any span of a sequence of 64-bit values (or bytes), each in constant time.
 
-    def __init__(self, values: np.ndarray):
+    A ``second`` hash of the same bytes is independent of the first; the two together have 128 bits.
+    """
+
+    def __init__(self, values: np.ndarray, second: bool = False):
         if values.dtype == np.uint8:
-            values = _byte_values()[values]
+            values = (mix(_byte_values() + np.uint64(1)) if second else _byte_values())[values]
         up, self.down = _powers(max(1 << 16, len(values) + 1))
         self.total = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[: len(values)], out=self.total[1:])

@@ -6,10 +6,14 @@ from collections.abc import Callable
 
 import numpy as np
 
-from dayloom.llm.hashing import Rolling
+from dayloom.llm.hashing import mix
 
 SLOTS = 1 << 21
 MOST_WORDS = 1 << 20
+SHORT = 16
+"""Parts up to this many bytes are found by their bytes, held as two numbers; longer ones by a dictionary."""
+
+MOST_LONG_BYTES = 1 << 25
 
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _MARK[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
@@ -26,7 +30,7 @@ class WordTable:
 
     Texts are cut before every space that follows a visible character.  ``learn`` encodes a
     list of such parts and returns all their ids and where each part's ids end.  Parts are
-    found again by a 64-bit hash; memory stays bounded, as the table starts anew when full.
+    found again by all of their bytes; memory stays bounded, as the table starts anew when full.
     With ``lead``, each text is taken to begin with one more space.  With ``marks``, texts are
     also cut between a letter and a punctuation mark, unless one of ``whole`` occurs.
     """
@@ -42,7 +46,9 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys, self.places = np.zeros(SLOTS, np.uint64), np.full(SLOTS, -1, np.int32)
+        self.keys, self.sizes, self.places = np.zeros((2, SLOTS), np.uint64), np.zeros(SLOTS, np.int8), np.full(SLOTS, -1, np.int32)
+        self.long: dict[bytes, int] = {}
+        self.long_bytes = 0
         self.ids, self.ends, self.words = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
 
     def _store(self, ids: np.ndarray, ends: np.ndarray) -> int:
@@ -67,27 +73,53 @@ class WordTable:
 
         marks = self.marks and not any(w in joined for w in self.whole)
         start, stop = _parts(data, begin[filled], end[filled], end - sizes - 1, marks)
-        places = self._places(joined, Rolling(data).spans(start, stop), start, stop)
+        places = self._places(joined, start, stop)
         counts = self.ends[places + 1] - self.ends[places]
         ids = self.ids[ragged(self.ends[places], counts)]
         total = np.concatenate(([0], np.cumsum(counts)))
         return ids, total[np.searchsorted(start, end)] - total[np.searchsorted(start, begin)]
 
-    def _places(self, joined: bytes, hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        if self.words > MOST_WORDS:
+    def _places(self, joined: bytes, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        if self.words > MOST_WORDS or self.long_bytes > MOST_LONG_BYTES:
             self._clear()
-        slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        places = np.where(self.keys[slot] == hashes, self.places[slot], -1).astype(np.int64)
-        missing = np.flatnonzero(places < 0)
-        if len(missing):
-            new, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            one = missing[first]
-            base = self._store(*self.learn([joined[a:b] for a, b in zip(start[one].tolist(), stop[one].tolist())]))
-            places[missing] = base + back
-            self.keys[slot[one]], self.places[slot[one]] = new, base + np.arange(len(new))
+        size = stop - start
+        low, high = _numbers(joined, start, size)
+        slot = (mix(low ^ mix(high + size.astype(np.uint64))) & np.uint64(SLOTS - 1)).astype(np.int64)
+        same = (self.keys[0, slot] == low) & (self.keys[1, slot] == high) & (self.sizes[slot] == size)
+        places = np.where(same, self.places[slot], -1).astype(np.int64)
+
+        new: dict[bytes, int] = {}
+        rows, wanted = np.flatnonzero(places < 0), []
+        for row, a, b in zip(rows.tolist(), start[rows].tolist(), stop[rows].tolist()):
+            part = joined[a:b]
+            known = self.long.get(part, -1) if b - a > SHORT else -1
+            wanted.append(-1 - new.setdefault(part, len(new)) if known < 0 else known)
+        if new:
+            base = self._store(*self.learn(list(new)))
+            for part, at in new.items():
+                if len(part) > SHORT:
+                    self.long[part] = base + at
+                    self.long_bytes += len(part)
+        if wanted:
+            found = np.array(wanted)
+            places[rows] = np.where(found < 0, base - 1 - found, found) if new else found
+            short = rows[size[rows] <= SHORT]
+            self.keys[0, slot[short]], self.keys[1, slot[short]] = low[short], high[short]
+            self.sizes[slot[short]], self.places[slot[short]] = size[short], places[short]
         return places
 
 
+def _numbers(joined: bytes, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first 8 bytes of each part as a number, and the next 8; bytes beyond the part are 0."""
+    padded = joined + bytes(SHORT)
+    numbers = np.ndarray(len(joined) + 8, np.dtype("<u8"), padded, strides=(1,))
+    first, second = np.minimum(size, 8), np.clip(size - 8, 0, 8)
+    # A shift by 64 bits is undefined, so whole numbers are shifted twice.
+    shift = ((8 - np.stack((first, second))) * 4).astype(np.uint64)
+    low, high = numbers[np.stack((start, np.minimum(start + 8, len(joined))))] << shift << shift
+    return low, high
+
+
 def _parts(data: np.ndarray, begin: np.ndarray, end: np.ndarray, gaps: np.ndarray, marks: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where parts start and stop.  ``gaps``: the spaces put between texts.
 

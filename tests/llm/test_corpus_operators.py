@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from dayloom.llm import exact_dedup, language_model, licence_scan, near_duplicates, packing
 from dayloom.llm import personal_data, quality_rules, repeated_passages, sentence_pieces, token_files
 from dayloom.llm.tables import work_dir
-from dayloom.llm.token_ids import tokenizer_file
+from dayloom.llm.token_ids import TextEncoder, tokenizer_file
 
 PROSE = " ".join(f"word{i} and then some{i % 7}" for i in range(60))
 # Invented addresses and numbers.
@@ -34,6 +34,17 @@ def test_pieces_equal_the_library(docs):
         assert (row["ids"], row["decoded"]) == (ids, library.decode(ids))
 
 
+def test_ids_of_long_words_whose_hashes_agree():
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    words = [word, word.translate(str.maketrans("ab", "ba"))]
+    raw = [w.encode() for w in words]
+    with open(tokenizer_file("byte_bpe_50k.json"), "rb") as file:
+        encoder = TextEncoder(file.read())
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for text, one in zip(words, raw):
+        assert encoder.encode([one])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_document(spark, docs):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     start = 0
@@ -142,6 +153,29 @@ def test_passages_of_earlier_documents_go(docs):
         seen.update(strings)
 
 
+def test_texts_without_a_common_passage_stay_whole(spark):
+    # Equal 25 bytes in surroundings whose 32-bit hashes once agreed.
+    texts = [
+        "fyjcfbckfedsutworkbmnsgidipyisnkdblaxiymzeqxygsnmdkyolcjqwddlmuejrgrbcaqcdf",
+        "zsovofblwtqrijscvhsauvvczipyisnkdblaxiymzeqxygsnmdbyfipficpjgwdwrxrkrgzglza",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["n_removed"] for r in repeated_passages.remove_repeats(rows).collect()] == [0, 0]
+
+
+def test_passages_equal_brute_force_with_common_strings(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+    random = np.random.default_rng(9)
+    common = ["".join(random.choice(list("abcd"), n)) for n in (25, 30, 49, 50, 51, 70, 90)]
+    texts = ["".join(str(random.choice(common)) if random.random() < 0.5 else "".join(random.choice(list("ab"), random.integers(1, 30))) for _ in range(8)) for _ in range(150)]
+    found, seen = by_id(repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))), set()
+    for i, text in enumerate(texts):
+        strings = [text[k : k + 50] for k in range(len(text) - 49)]
+        gone = {k + n for k, s in enumerate(strings) if s in seen for n in range(50)}
+        assert bytes(found[i]["kept"]).decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+        seen.update(strings)
+
+
 def test_quality_counts_and_limits(docs):
     found = by_id(quality_rules.judge(docs))
     assert (found[0]["n_words"], found[0]["kept"], found[3]["n_words"], found[3]["base_failed"]) == (240, True, 0, True)
