@@ -9,9 +9,14 @@ more.  The order takes parts with many elements first, as those are rarely equal
 There are half as many parts again as may differ, so that empty parts, which many sets have in
 common, are hardly ever published.
 
-Sets that share a signature are compared exactly, first with the hub of their bucket: the set
-that meets most others, which among many edited copies is their original.  Only where a bucket
-still holds sets of different components are these compared across.
+Sets that share a signature are compared first with the hub of their bucket: the set that meets
+most others, which among many edited copies is their original.  Only where a bucket still holds
+sets of different components are these compared across.  Two such sets with a long passage in
+common share many signatures; their pair is made only at the first of them.
+
+Every set has a sketch of 2,048 bits, each the parity of the elements that fall on it.  Where the
+sketches of two sets differ, so do the sets, at least as much.  Pairs that differ too much for the
+similarity end there; all others are compared element by element.
 
 Defined results for unusual input: null, empty and white-space texts have an empty set and are
 linked with nothing; a text with fewer words than a shingle is one shingle; repeated rows share
@@ -25,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +42,9 @@ SHINGLE = 5
 PERCENT = 80
 """Two sets are linked from this percentage of common elements on."""
 
-BINS = 64
+SKETCH_BITS = 2048
+LOWEST = 8
+"""So many of its signatures a set carries along to find the first that it shares with another."""
 
 
 def shingle_sets(texts: list[bytes], n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +120,22 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(describe_batches, schema)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of elements falls on it."""
+    counts = np.bincount((elements >> np.uint64(24)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int = PERCENT) -> Column:
+    """Whether sets with ``size``, ``sketch`` and ``other_size``, ``other_sketch`` can reach the similarity."""
+    apart = F.aggregate(F.zip_with("sketch", "other_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
 def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
     """The shingles of each node in ``nodes``, from one document that has them.
 
     Ids may repeat or be null, so the document is found by its id and the hash of its text.
-    ``bins`` counts them by hash: where the bins of two sets differ, so do the sets, at least as much.
     """
     chosen = described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
 
@@ -125,13 +143,12 @@ def _sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
         for rows, texts in slices(batches):
             elements, sizes = shingle_sets(texts)
             parts = np.split(elements, np.cumsum(sizes)[:-1])
-            bins = [np.bincount((p % np.uint64(BINS)).astype(np.int64), minlength=BINS) for p in parts]
-            columns = [pa.array([p.tobytes() for p in parts], pa.binary()), pa.array(bins, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([rows.column(rows.schema.get_field_index("node")), *columns], ["node", "elements", "bins"])
+            columns = [pa.array(sizes.astype(np.int64)), pa.array([sketch(p) for p in parts], pa.list_(pa.int64())), pa.array([p.tobytes() for p in parts], pa.binary())]
+            yield pa.RecordBatch.from_arrays([rows.column(rows.schema.get_field_index("node")), *columns], ["node", "size", "sketch", "elements"])
 
     same = F.col("doc_id").eqNullSafe(F.col("row.doc_id")) & (F.col("text_hash") == F.col("row.text_hash"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(chosen, same).select("node", "text")
-    return saved(texts.mapInArrow(collect, "node long, elements binary, bins array<int>").dropDuplicates(["node"]), "shingle-sets")
+    return saved(texts.mapInArrow(collect, "node long, size long, sketch array<long>, elements binary").dropDuplicates(["node"]), "shingle-sets")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -146,7 +163,9 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.selectExpr("node AS a", "elements AS left"), "a").join(sets.selectExpr("node AS b", "elements AS right"), "b")
+    sketches = sets.selectExpr("node AS a", "size", "sketch"), sets.selectExpr("node AS b", "size AS other_size", "sketch AS other_sketch")
+    near = saved(pairs.join(sketches[0], "a").join(sketches[1], "b").where(_may_link(percent)).select("a", "b"), "near-pairs")
+    both = near.join(sets.selectExpr("node AS a", "elements AS left"), "a").join(sets.selectExpr("node AS b", "elements AS right"), "b")
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
@@ -175,12 +194,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     member = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = member.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     member = saved(member.join(mixed.select("signature"), "signature", "left_semi"), "mixed-signatures")
-    member = member.join(sets.select("node", "bins"), "node")
-    apart = F.aggregate(F.zip_with("bins", "other_bins", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-    both = F.aggregate(F.zip_with("bins", "other_bins", lambda x, y: x + y), F.lit(0), lambda x, y: x + y)
-    near = (F.col("signature") == F.col("same")) & (F.col("component") < F.col("other")) & (apart * (100 + PERCENT) <= both * (100 - PERCENT))
-    others = member.selectExpr("signature AS same", "node AS b", "component AS other", "bins AS other_bins")
-    across = member.withColumnRenamed("node", "a").join(others, near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    lowest = member.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("signature")), 1, LOWEST).alias("lowest"))
+    earlier = F.filter("lowest", lambda s: s < F.col("signature"))
+    member = member.join(lowest, "node").withColumn("earlier", earlier).join(sets.select("node", "size", "sketch"), "node")
+    others = member.selectExpr("signature AS same", "node AS b", "component AS other", "earlier AS other_earlier", "size AS other_size", "sketch AS other_sketch")
+    first_met = (F.col("signature") == F.col("same")) & (F.col("component") < F.col("other")) & ~F.arrays_overlap("earlier", "other_earlier")
+    across = member.withColumnRenamed("node", "a").join(others, first_met & _may_link()).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = saved(linked(across.distinct().join(first, ["a", "b"], "left_anti"), sets), "near-links")
     if not more.isEmpty():
         found = saved(components(links.union(more)), "near-components")

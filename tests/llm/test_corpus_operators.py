@@ -103,6 +103,30 @@ def test_sets_at_the_least_similarity_share_a_signature():
             assert len(np.intersect1d(near_duplicates.signatures(a), near_duplicates.signatures(b))), (common, left, right)
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    random = np.random.default_rng(4)
+    passage = [f"p{i}" for i in range(40)]
+    texts = []
+    for group in range(12):
+        # Documents of a group share words, all documents a passage of varying share.
+        base = [f"g{group}w{i}" for i in range(int(random.integers(5, 60)))]
+        for _ in range(14):
+            words = base + passage[: int(random.integers(0, 40))]
+            for at in random.integers(0, len(words), int(random.integers(0, 4))):
+                words[at] = f"x{random.integers(1000)}"
+            texts.append(" ".join(words))
+    sets = [{" ".join(w[i : i + 5]) for i in range(len(w) - 4)} or {t} for t in texts for w in [t.split()]]
+    least = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if least[i] != least[j] and 5 * len(a & b) >= 4 * len(a | b):
+                joined = least[i], least[j]
+                least = [min(joined) if x in joined else x for x in least]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["component_id"] for i in range(len(texts))] == least
+    assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
+
+
 def test_personal_data_spans(docs):
     found = by_id(personal_data.find_personal_data(docs))
     assert [s.split(":")[0] for s in found[7]["pattern_spans"].split(",")] == ["email", "ip", "phone", "card"]
