@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,8 +145,13 @@ def _places(plan: list[tuple[Pattern, int]]) -> dict[int, np.ndarray]:
     return {n: np.array(p) for n, p in places.items()}
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
-    """Give each piece a ``sequence_id`` and an ``offset``.
+def pack(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE,
+    unit: int = UNIT,
+    plan: Callable[[dict[int, int], int], list[tuple[Pattern, int]]] = plan_patterns,
+) -> DataFrame:
+    """Give each piece a ``sequence_id`` and an ``offset``, following the patterns that ``plan`` makes.
 
     ``pieces`` is a stored table with a ``length`` of 1 to ``capacity``, the length in ``units``,
     the number ``part`` of the task that wrote the row and ``nth``, the row's number among its
@@ -154,7 +159,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """
     counts = saved(pieces.groupBy("part", "units").count(), "piece-counts")
     histogram = {r["units"]: r["total"] for r in counts.groupBy("units").agg(F.sum("count").alias("total")).collect()}
-    places = _places(plan_patterns(histogram, capacity // UNIT))
+    places = _places(plan(histogram, capacity // unit))
 
     earlier = Window.partitionBy("units").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("part", "units", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
@@ -187,8 +192,10 @@ def _alike(values: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
-    """The pieces of every document: whole sequences from its start, then its rest.
+def cut_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, end_id: int = END_ID, with_ids: bool = False, unit: int = UNIT, rest_first: bool = False
+) -> DataFrame:
+    """The pieces of every document: whole sequences from its start, then its rest, or the rest first.
 
     With ``with_ids``, each piece carries its token ids, ready to be written as a sequence.
     """
@@ -197,7 +204,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, end
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string(fields).fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), np.zeros(capacity // UNIT + 1, np.int64)
+        encoder, part, seen = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), np.zeros(capacity // unit + 1, np.int64)
         for rows, texts in slices(batches):
             ids, sizes = encoder.encode(texts)
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
@@ -205,8 +212,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, end
             count = -(-sizes // capacity)
             doc = np.repeat(np.arange(len(sizes)), count)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * capacity
+            if rest_first:
+                start = np.maximum(start - (-sizes % capacity)[doc], 0)
             length = np.minimum(sizes[doc] - start, capacity)
-            units, nth = -(-length // UNIT), np.zeros(len(doc), np.int64)
+            if rest_first:
+                length = np.where(start == 0, (sizes - 1)[doc] % capacity + 1, length)
+            units, nth = -(-length // unit), np.zeros(len(doc), np.int64)
             for same in _alike(units):
                 nth[same] = seen[units[same[0]]] + np.arange(len(same))
                 seen[units[same[0]]] += len(same)

@@ -29,17 +29,19 @@ class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without special tokens.
 
     Its split pattern must keep letters apart from punctuation, as that of byte-level BPE does.
+    With ``plain``, the strings of special tokens are text like any other.
     """
 
-    def __init__(self, tokenizer: bytes):
+    def __init__(self, tokenizer: bytes, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        self.tokenizer.encode_special_tokens = plain
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.size = max(vocabulary.values()) + 1
         self.bytes = np.zeros(self.size, np.int64)
         for piece, at in vocabulary.items():
             self.bytes[at] = len(piece)
-        whole = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
+        whole = () if plain else tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
         self.encode = WordTable(self._learn, marks=True, whole=whole).encode
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
