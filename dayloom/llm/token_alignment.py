@@ -36,6 +36,9 @@ LANE = 64
 
 _PAIR = 1 << 32
 _WIDTH = 10
+_LINK = np.dtype([("a", "<u2"), ("b", "<u2")])
+_WIDE_LINK = np.dtype([("a", "<u4"), ("b", "<u4")])
+"""How links are stored: ids of both vocabularies, in two bytes each if they fit."""
 
 
 def merge_lanes(ends_a: np.ndarray, ends_b: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,17 +95,18 @@ class GroupText:
 
 
 def align_documents(docs: DataFrame, tokenizer_a: str | None = None, model_b: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_a``, ``n_b``, the ids ``linked_a`` and ``linked_b`` of the linked tokens, and ``groups_sha256``."""
+    """``doc_id``, ``n_a``, ``n_b``, the ids of all linked tokens as bytes ``links`` (``link_bytes`` each), and ``groups_sha256``."""
     spark = docs.sparkSession
     file_a = shared_file(spark, tokenizer_a or tokenizer_file("byte_bpe_50k.json"))
     file_b = shared_file(spark, model_b or tokenizer_file("piece_bpe_32k.model"))
-    fields = "n_a long, n_b long, linked_a array<int>, linked_b array<int>, groups_sha256 string"
+    fields = "n_a long, n_b long, links binary, link_bytes int, groups_sha256 string"
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string(fields).fields])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, codec = TextEncoder(file_a.value, plain=True), PieceCodec(file_b.value)
         bytes_b = np.array([len(s) for s in codec.surface], np.int64)
-        writer = GroupText(max(encoder.size, len(bytes_b)))
+        most = max(encoder.size, len(bytes_b))
+        writer, kind = GroupText(most), _LINK if most <= 1 << 16 else _WIDE_LINK
         for rows, texts in slices(batches):
             b, n_b = codec.encode(texts)
             made = np.append(0, np.cumsum(bytes_b[b]))
@@ -117,8 +121,12 @@ def align_documents(docs: DataFrame, tokenizer_a: str | None = None, model_b: st
             text, ends = writer.write(a, b, cut_a, cut_b)
             ends = np.append(0, ends)[first].tolist()
             sums = [hashlib.sha256(text[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(ends, ends[1:])]
-            links = [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32))) for ids in (a[cut_a], b[cut_b])]
-            columns = [rows.column(rows.schema.get_field_index("doc_id")), pa.array(n_a), pa.array(n_b), *links, pa.array(sums, pa.string())]
+            links = np.zeros(len(cut_a), kind)
+            links["a"], links["b"] = a[cut_a], b[cut_b]
+            at = pa.py_buffer((first * kind.itemsize).astype(np.int32))
+            links = pa.Array.from_buffers(pa.binary(), len(sums), [None, at, pa.py_buffer(links)])
+            size = pa.array(np.full(len(sums), kind.itemsize, np.int32))
+            columns = [rows.column(rows.schema.get_field_index("doc_id")), pa.array(n_a), pa.array(n_b), links, size, pa.array(sums, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(align, schema)
@@ -126,8 +134,10 @@ def align_documents(docs: DataFrame, tokenizer_a: str | None = None, model_b: st
 
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Linked ids of all rows as single numbers, B first, and the number of links of each row."""
-    a, b = (batch.column(batch.schema.get_field_index(c)) for c in ("linked_a", "linked_b"))
-    return b.flatten().to_numpy().astype(np.int64) * _PAIR + a.flatten().to_numpy(), np.diff(a.offsets.to_numpy()).astype(np.int64)
+    stored = batch.column(batch.schema.get_field_index("links")).to_pylist()
+    kind = _LINK if not len(stored) or batch.column(batch.schema.get_field_index("link_bytes"))[0].as_py() == _LINK.itemsize else _WIDE_LINK
+    links = np.frombuffer(b"".join(stored), kind)
+    return links["b"].astype(np.int64) * _PAIR + links["a"], np.array([len(x) // kind.itemsize for x in stored], np.int64)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +148,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(known), np.int64)
         np.add.at(sums, back, np.concatenate((total, counts)))
         total = sums
-    yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total)], ["pair", "links"])
+    yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total)], ["pair", "n"])
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
@@ -146,13 +156,13 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     ``aligned`` is a stored table; it is read twice.
     """
-    counts = aligned.select("linked_a", "linked_b").mapInArrow(_count_pairs, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    counts = aligned.select("links", "link_bytes").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     table = counts.orderBy("pair").toArrow()
-    pair, links = (table.column(c).to_numpy() for c in ("pair", "links"))
+    pair, links = (table.column(c).to_numpy() for c in ("pair", "n"))
     best = np.zeros(int(pair[-1] // _PAIR) + 1 if len(pair) else 1, np.int64)
     np.maximum.at(best, pair // _PAIR, links)
     shared = aligned.sparkSession.sparkContext.broadcast((pair, links, best))
-    kept = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
+    kept = [c for c in aligned.columns if c not in ("links", "link_bytes")]
     schema = T.StructType([*(aligned.schema[c] for c in kept), *T._parse_datatype_string("n_links long, n_best long, count_sum long").fields])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
