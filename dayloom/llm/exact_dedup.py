@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm.tables import documents, saved, whole_text
+from dayloom.llm.tables import documents, keeping_columns, saved, whole_text
 
 SEGMENT_DOCS = 1 << 15
 """Documents per filter segment; the number of segments follows from it."""
@@ -147,10 +147,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     )
     found = saved(found.where("NOT copy_last OR copy_rows > 1"), "extra-copies")
     same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64(whole_text()) == F.col("copy_print"))
-    others = docs.join(found, same, "left_anti")
-    twins = docs.join(found.where("copy_last"), same, "left_semi")
-    one = twins.groupBy(F.sha2(whole_text(), 256), "doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return others.unionByName(one)
+
+    def drop(rows: DataFrame) -> DataFrame:
+        others = rows.join(found, same, "left_anti")
+        twins = rows.join(found.where("copy_last"), same, "left_semi")
+        one = twins.groupBy(F.sha2(whole_text(), 256), "doc_id").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+        return others.unionByName(one)
+
+    return keeping_columns(docs, ("doc_id", "text"), drop)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

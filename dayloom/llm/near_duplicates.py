@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from dayloom.llm.components import components
 from dayloom.llm.hashing import Rolling, flatten, grams, lower_ascii, mix, words
-from dayloom.llm.tables import documents, saved, slices
+from dayloom.llm.tables import documents, keeping_columns, saved, slices
 
 SHINGLE = 5
 PERCENT = 80
@@ -213,8 +213,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the document of smallest id of each component."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return keeping_columns(docs, ("doc_id", "text"), lambda rows: rows.join(kept, same, "left_semi"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

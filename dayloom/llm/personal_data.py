@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayloom.llm.tables import documents, slices
+from dayloom.llm.tables import documents, keeping_columns, slices
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "none")
@@ -176,13 +176,17 @@ def field_spans(text: str, found: list[Span], weights: np.ndarray) -> list[Span]
 
 
 def fit_shapes(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
-    """Train on at most ``sample_docs`` documents that contain a long number.
+    """Train on at most ``sample_docs`` texts that contain a long number, those with the smallest hashes.
 
     Spans found by pattern have its label; other long numbers count as none, unless they repeat
     the last ten digits of a found span: those are likely the same number written another way.
     """
     examples = []
-    for (text,) in docs.where(F.col("text").rlike("[0-9]{4}|[0-9]\\.[0-9]")).select("text").limit(sample_docs).toLocalIterator():
+    numbered = docs.where(F.col("text").rlike("[0-9]{4}|[0-9]\\.[0-9]")).select("text", F.xxhash64("text").alias("hash"))
+    # Hashes first, so that only the chosen texts leave their tasks.
+    smallest = [h for (h,) in numbered.select("hash").distinct().orderBy("hash").limit(sample_docs).collect()]
+    chosen = numbered.where(F.col("hash") <= smallest[-1]) if smallest else numbered.limit(0)
+    for text, _ in chosen.groupBy("hash").agg(F.min("text").alias("text")).select("text", "hash").orderBy("hash").toLocalIterator():
         found = pattern_spans(text)
         known = {_digits(text[s:e])[-10:] for s, e, kind in found if kind != "email"}
         examples += [(_features(text, s, e), LABELS.index(kind)) for s, e, kind in found if kind != "email"]
@@ -229,9 +233,15 @@ def mask(text: str, spans: list[Span]) -> str:
 
 def mask_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked, and ``n_chars`` (if there) set to the new length."""
-    found = find_personal_data(docs)
-    new = {"text": F.when(F.col("text").isNotNull(), F.col("masked")), "n_chars": F.when(F.col("spans") == "", F.col("n_chars")).otherwise(F.length("masked").cast(docs.schema["n_chars"].dataType))} if "n_chars" in docs.columns else {"text": F.when(F.col("text").isNotNull(), F.col("masked"))}
-    return found.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
+
+    def mask_rows(rows: DataFrame) -> DataFrame:
+        found = find_personal_data(rows).withColumn("text", F.when(F.col("text").isNotNull(), F.col("masked")))
+        if "n_chars" not in rows.columns:
+            return found
+        length = F.length("masked").cast(rows.schema["n_chars"].dataType)
+        return found.withColumn("n_chars", F.when(F.col("spans") == "", F.col("n_chars")).otherwise(length))
+
+    return keeping_columns(docs, ("text", "n_chars"), mask_rows)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

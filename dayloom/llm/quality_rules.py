@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayloom.llm.hashing import Rolling, flatten, grams, mix, words
-from dayloom.llm.tables import documents, saved, slices
+from dayloom.llm.tables import documents, keeping_columns, saved, slices
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
 AXES = ("symbols", "length", "capitals")
@@ -199,7 +199,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    return judge(docs).where("kept").select(*docs.columns)
+    return keeping_columns(docs, ("text", *GROUP), lambda rows: judge(rows).where("kept"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,6 +53,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keeping_columns(docs: DataFrame, used: tuple[str, ...], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` applied to ``docs``, with the columns of ``docs`` whatever their names.
+
+    The stage sees those in ``used``; all others travel as one column that it passes on.
+    """
+    others = [c for c in docs.columns if c not in used]
+    packed = docs.select(*(c for c in docs.columns if c in used), F.struct(F.lit(0).alias("n"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others))).alias("other_columns"))
+    place = {c: F.col(f"other_columns.c{i}").alias(c) for i, c in enumerate(others)}
+    return stage(packed).select(*(place[c] if c in place else F.col(c) for c in docs.columns))
+
+
 def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into runs of rows with about ``limit`` bytes of ``text``.
 

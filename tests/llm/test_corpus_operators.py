@@ -200,6 +200,18 @@ def test_passages_equal_brute_force_with_common_strings(spark, monkeypatch):
         seen.update(strings)
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["n_words", "spans", "distance", "center_x", "copy_id", "kept_id", "kept", "masked", "other_columns", "a.b", "component_id"]
+    rows = [(i, t, "en", "src", 1, *(f"{n}{i}" for n in names)) for i, t in enumerate([PROSE, PROSE + " more", PROSE.replace("word", "term")])]
+    columns = ["doc_id long", "text string", "lang string", "source string", "n_chars int", *(f"`{n}` string" for n in names)]
+    docs = spark.createDataFrame(rows, ", ".join(columns))
+    stages = (quality_rules.keep_good, exact_dedup.drop_copies, near_duplicates.drop_near_duplicates, personal_data.mask_documents)
+    for stage, left in zip(stages, ([0, 1, 2], [0, 1, 2], [0, 2], [0, 1, 2])):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert sorted((r["doc_id"], *list(r)[5:]) for r in found.collect()) == [(r[0], *r[5:]) for r in rows if r[0] in left], stage.__name__
+
+
 def test_quality_counts_and_limits(docs):
     found = by_id(quality_rules.judge(docs))
     assert (found[0]["n_words"], found[0]["kept"], found[3]["n_words"], found[3]["base_failed"]) == (240, True, 0, True)
