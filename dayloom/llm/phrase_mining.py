@@ -94,11 +94,14 @@ class _Phrases:
         self.langs, self.lang = codes.dictionary.to_pylist(), codes.indices.to_numpy()[self.chunk]
         names = flatten([x.encode() for x in self.langs])
         self.salt = mix(Rolling(names.data).spans(names.begin, names.end))[self.lang] if len(self.lang) else np.zeros(0, np.uint64)
-        self.hashes = [Rolling(self.flat.data, second).spans(self.words.start, self.words.stop) for second in (False, True)]
+        self.hashes = self.hash_words()
 
-    def keys(self, length: int, which: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def hash_words(self, second: bool = False) -> np.ndarray:
+        return Rolling(self.flat.data, second).spans(self.words.start, self.words.stop)
+
+    def keys(self, length: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the phrases of ``length`` words by first word, and whether they lie in one piece."""
-        hashes = Rolling(self.hashes[which]).windows(length)
+        hashes = Rolling(self.hashes if hashes is None else hashes).windows(length)
         same = (self.piece[: len(hashes)] == self.piece[length - 1 :]) & (self.chunk[: len(hashes)] == self.chunk[length - 1 :])
         return mix(hashes ^ self.salt[: len(hashes)]), same
 
@@ -147,13 +150,17 @@ def phrase_counts(dictionary: DataFrame, least: int = LEAST) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, 1 << 23):
             found = _Phrases(rows, texts)
-            raw = found.flat.data.tobytes()
+            raw, other = found.flat.data.tobytes(), found.hash_words(second=True)
             for length, known in enumerate(shared.value, 1):
                 keys, good = found.keys(length)
                 at = np.flatnonzero(good & found.owned[: len(keys)] & _inside(keys, known))
-                second = found.keys(length, 1)[0][at]
-                order = np.lexsort((second, keys[at]))
-                fresh = np.append(True, (np.diff(keys[at][order]) != 0) | (np.diff(second[order]) != 0))[: len(order)]
+                keys, second = keys[at], found.keys(length, other)[0][at]
+                order = np.argsort(keys)
+                fresh = np.append(True, np.diff(keys[order]) != 0)[: len(order)]
+                if (np.diff(second[order])[~fresh[1:]] != 0).any():
+                    # Different phrases with one hash: the second hash tells them apart.
+                    order = np.lexsort((second, keys))
+                    fresh = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(second[order]) != 0))[: len(order)]
                 one = at[order][fresh]
                 phrases = [raw[a:b].decode() for a, b in zip(found.words.start[one].tolist(), found.words.stop[one + length - 1].tolist())]
                 langs = pa.array(found.langs, pa.string()).take(pa.array(found.lang[one]))
