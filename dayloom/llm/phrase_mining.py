@@ -36,6 +36,12 @@ CHUNK_WORDS = 16
 MOST_SHARED = 1 << 22
 """Up to this many frequent phrases are sent to the tasks; beyond it the next longer ones are all counted."""
 
+BLOCK = 1 << 18
+"""Bytes of text hashed at once, so that the arrays stay in a core's cache."""
+
+HELD = 1 << 22
+"""Phrases that a task adds up before it passes their counts on."""
+
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
 
@@ -99,6 +105,11 @@ class _Phrases:
     def hash_words(self, second: bool = False) -> np.ndarray:
         return Rolling(self.flat.data, second).spans(self.words.start, self.words.stop)
 
+    def names(self, first: np.ndarray, length: int) -> list[tuple[str, str]]:
+        """Language and words of the phrases that begin with the words ``first``."""
+        start, stop = self.words.start[first].tolist(), self.words.stop[first + length - 1].tolist()
+        return [(self.langs[x], self.flat.data[a:b].tobytes().decode()) for x, a, b in zip(self.lang[first].tolist(), start, stop)]
+
     def keys(self, length: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the phrases of ``length`` words by first word, and whether they lie in one piece."""
         hashes = Rolling(self.hashes if hashes is None else hashes).windows(length)
@@ -106,15 +117,24 @@ class _Phrases:
         return mix(hashes ^ self.salt[: len(hashes)]), same
 
 
-def _inside(keys: np.ndarray, frequent: np.ndarray | None) -> np.ndarray:
-    if frequent is None or not len(keys):
-        return np.ones(len(keys), bool)
+def _look_up(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each key among the frequent ones, or -1."""
+    if not len(frequent):
+        return np.full(len(keys), -1)
     at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-    return frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
+    return np.where(frequent[at] == keys, at, -1)
 
 
-def _totals(order: np.ndarray, fresh: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(weight[order], np.flatnonzero(fresh)) if len(order) else np.zeros(0, np.int64)
+def _sums(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct rows of all columns but the last, with the sum of the last."""
+    *columns, weight = (np.concatenate(c) for c in zip(*held))
+    order = np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns[::-1])
+    fresh = np.zeros(len(order), bool)
+    fresh[:1] = True
+    for column in columns:
+        fresh[1:] |= np.diff(column[order]) != 0
+    total = np.add.reduceat(weight[order], np.flatnonzero(fresh)) if len(order) else weight
+    return *(c[order][fresh] for c in columns), total
 
 
 def _frequent(dictionary: DataFrame, length: int, shorter: np.ndarray | None, least: int) -> np.ndarray | None:
@@ -122,53 +142,89 @@ def _frequent(dictionary: DataFrame, length: int, shorter: np.ndarray | None, le
     shared = dictionary.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, 1 << 23):
+        held: list[tuple[np.ndarray, ...]] = []
+        for rows, texts in slices(batches, BLOCK):
             found = _Phrases(rows, texts)
             keys, good = found.keys(length)
             good &= found.owned[: len(keys)]
-            if length > 1:
-                parts, _ = found.keys(length - 1)
-                known = _inside(parts, shared.value)
+            if length > 1 and shared.value is not None:
+                known = _look_up(found.keys(length - 1)[0], shared.value) >= 0
                 good &= known[: len(keys)] & known[1 : len(keys) + 1]
-            keys, weight = keys[good], found.weight[: len(good)][good]
-            order = np.argsort(keys)
-            fresh = np.append(True, np.diff(keys[order]) != 0)[: len(order)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[order][fresh].view(np.int64)), pa.array(_totals(order, fresh, weight))], ["key", "n"])
+            held.append((keys[good], found.weight[: len(good)][good]))
+            if sum(len(k) for k, _ in held) > HELD:
+                yield as_batch(held)
+                held = []
+        if held:
+            yield as_batch(held)
+
+    def as_batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, total = _sums(held)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(total)], ["key", "n"])
 
     counts = dictionary.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     keys = counts.select("key").limit(MOST_SHARED + 1).toArrow().column("key").to_numpy()
     return np.sort(keys.view(np.uint64)) if len(keys) <= MOST_SHARED else None
 
 
+class _Tally:
+    """Occurrences of frequent phrases in one task, with the words of each.
+
+    A second hash tells different phrases apart that share the first.
+    """
+
+    def __init__(self, length: int, frequent: np.ndarray):
+        self.length, self.frequent = length, frequent
+        self.total, self.second = np.zeros(len(frequent), np.int64), np.zeros(len(frequent), np.uint64)
+        self.names: dict[int, tuple[str, str]] = {}
+
+    def add(self, found: _Phrases, keys: np.ndarray, good: np.ndarray, second: np.ndarray) -> list[tuple[str, str, int, int]]:
+        """Count what one block holds; returns the rare phrases whose place another one has."""
+        at = np.flatnonzero(good & found.owned[: len(keys)])
+        place = _look_up(keys[at], self.frequent)
+        at, place = at[place >= 0], place[place >= 0]
+        new = np.flatnonzero(self.total[place] == 0)
+        slots, first = np.unique(place[new], return_index=True)
+        one = at[new[first]]
+        self.second[slots] = second[one]
+        self.names.update(zip(slots.tolist(), found.names(one, self.length)))
+        same = self.second[place] == second[at]
+        np.add.at(self.total, place[same], found.weight[at[same]])
+        other = at[~same]
+        return [(*name, self.length, int(n)) for name, n in zip(found.names(other, self.length), found.weight[other])]
+
+    def rows(self) -> list[tuple[str, str, int, int]]:
+        return [(*name, self.length, int(self.total[slot])) for slot, name in self.names.items()]
+
+
 def phrase_counts(dictionary: DataFrame, least: int = LEAST) -> DataFrame:
     """``lang``, ``phrase``, its number of words ``length`` and occurrences ``f``, for all with ``least`` or more."""
     frequent: list[np.ndarray | None] = []
     for length in range(1, LONGEST + 1):
         frequent.append(_frequent(dictionary, length, frequent[-1] if frequent else None, least))
     shared: Broadcast = dictionary.sparkSession.sparkContext.broadcast(frequent)
+    schema = "lang string, phrase string, length int, f long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, 1 << 23):
+        tallies = [_Tally(length, known) if known is not None else None for length, known in enumerate(shared.value, 1)]
+        for rows, texts in slices(batches, BLOCK):
             found = _Phrases(rows, texts)
-            raw, other = found.flat.data.tobytes(), found.hash_words(second=True)
-            for length, known in enumerate(shared.value, 1):
+            other = found.hash_words(second=True)
+            out: list[tuple[str, str, int, int]] = []
+            for length, kept in enumerate(tallies, 1):
                 keys, good = found.keys(length)
-                at = np.flatnonzero(good & found.owned[: len(keys)] & _inside(keys, known))
-                keys, second = keys[at], found.keys(length, other)[0][at]
-                order = np.argsort(keys)
-                fresh = np.append(True, np.diff(keys[order]) != 0)[: len(order)]
-                if (np.diff(second[order])[~fresh[1:]] != 0).any():
-                    # Different phrases with one hash: the second hash tells them apart.
-                    order = np.lexsort((second, keys))
-                    fresh = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(second[order]) != 0))[: len(order)]
-                one = at[order][fresh]
-                phrases = [raw[a:b].decode() for a, b in zip(found.words.start[one].tolist(), found.words.stop[one + length - 1].tolist())]
-                langs = pa.array(found.langs, pa.string()).take(pa.array(found.lang[one]))
-                totals = pa.array(_totals(order, fresh, found.weight[at]))
-                yield pa.RecordBatch.from_arrays([langs, pa.array(phrases, pa.string()), pa.array(np.full(len(one), length, np.int32)), totals], ["lang", "phrase", "length", "f"])
-
-    counted = dictionary.mapInArrow(write, "lang string, phrase string, length int, f long")
-    return counted.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+                # Frequent phrases too many to share: each block counts all of its own.
+                tally = kept or _Tally(length, np.unique(keys[good & found.owned[: len(keys)]]))
+                out += tally.add(found, keys, good, found.keys(length, other)[0])
+                out += [] if kept else tally.rows()
+            yield as_batch(out)
+        for tally in filter(None, tallies):
+            yield as_batch(tally.rows())
+
+    def as_batch(rows: list[tuple[str, str, int, int]]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "length", "f"])
+
+    return dictionary.mapInArrow(write, schema).groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
