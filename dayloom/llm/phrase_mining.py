@@ -47,9 +47,8 @@ _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
 
 
 def _split(texts: list[bytes]) -> tuple[Flat, Words, np.ndarray]:
-    """Lower-cased texts, their words, and the number of the piece that each word lies in."""
+    """The texts, their words, and the number of the piece that each word lies in."""
     flat = flatten(texts)
-    flat = Flat(lower_ascii(flat.data), flat.begin, flat.end)
     ends = _ENDS[flat.data]
     found = words(flat, ~(ends | (flat.data == 32) | (flat.data == 9)))
     ends[flat.end] = True
@@ -65,9 +64,10 @@ def chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches):
             flat, found, piece = _split(texts)
+            data = lower_ascii(flat.data)
             count = len(found.start)
             size = found.stop - found.start
-            trigger = Rolling(flat.data).spans(found.start, found.stop) % np.uint64(chunk_words) == 0
+            trigger = Rolling(data).spans(found.start, found.stop) % np.uint64(chunk_words) == 0
             trigger[found.first[found.last > found.first]] = True
             begin = np.flatnonzero(trigger)
             stop = np.append(begin[1:], count)[: len(begin)]
@@ -76,7 +76,7 @@ def chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
             # The words once more, each with the one character after it.
             ends = np.cumsum(size + 1)
             line = np.zeros(int(ends[-1]) if count else 0, np.uint8)
-            line[ragged(ends - size - 1, size)] = flat.data[ragged(found.start, size)]
+            line[ragged(ends - size - 1, size)] = data[ragged(found.start, size)]
             line[ends - 1] = np.where(np.append(piece[1:], -1)[:count] == piece, 32, 10)
             raw = line.tobytes()
             parts = [raw[a:b] for a, b in zip((ends - size - 1)[begin].tolist(), (ends[reach - 1] - 1).tolist())]
@@ -102,17 +102,18 @@ class _Phrases:
         self.salt = mix(Rolling(names.data).spans(names.begin, names.end))[self.lang] if len(self.lang) else np.zeros(0, np.uint64)
         self.hashes = self.hash_words()
 
-    def hash_words(self, second: bool = False) -> np.ndarray:
-        return Rolling(self.flat.data, second).spans(self.words.start, self.words.stop)
+    def hash_words(self, second: bool = False) -> Rolling:
+        """Hashes of any run of words."""
+        return Rolling(Rolling(self.flat.data, second).spans(self.words.start, self.words.stop))
 
     def names(self, first: np.ndarray, length: int) -> list[tuple[str, str]]:
         """Language and words of the phrases that begin with the words ``first``."""
         start, stop = self.words.start[first].tolist(), self.words.stop[first + length - 1].tolist()
         return [(self.langs[x], self.flat.data[a:b].tobytes().decode()) for x, a, b in zip(self.lang[first].tolist(), start, stop)]
 
-    def keys(self, length: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the phrases of ``length`` words by first word, and whether they lie in one piece."""
-        hashes = Rolling(self.hashes if hashes is None else hashes).windows(length)
+        hashes = self.hashes.windows(length)
         same = (self.piece[: len(hashes)] == self.piece[length - 1 :]) & (self.chunk[: len(hashes)] == self.chunk[length - 1 :])
         return mix(hashes ^ self.salt[: len(hashes)]), same
 
@@ -177,17 +178,18 @@ class _Tally:
         self.total, self.second = np.zeros(len(frequent), np.int64), np.zeros(len(frequent), np.uint64)
         self.names: dict[int, tuple[str, str]] = {}
 
-    def add(self, found: _Phrases, keys: np.ndarray, good: np.ndarray, second: np.ndarray) -> list[tuple[str, str, int, int]]:
+    def add(self, found: _Phrases, keys: np.ndarray, good: np.ndarray, other: Rolling) -> list[tuple[str, str, int, int]]:
         """Count what one block holds; returns the rare phrases whose place another one has."""
         at = np.flatnonzero(good & found.owned[: len(keys)])
         place = _look_up(keys[at], self.frequent)
         at, place = at[place >= 0], place[place >= 0]
+        second = other.spans(at, at + self.length) ^ found.salt[at]
         new = np.flatnonzero(self.total[place] == 0)
         slots, first = np.unique(place[new], return_index=True)
         one = at[new[first]]
-        self.second[slots] = second[one]
+        self.second[slots] = second[new[first]]
         self.names.update(zip(slots.tolist(), found.names(one, self.length)))
-        same = self.second[place] == second[at]
+        same = self.second[place] == second
         np.add.at(self.total, place[same], found.weight[at[same]])
         other = at[~same]
         return [(*name, self.length, int(n)) for name, n in zip(found.names(other, self.length), found.weight[other])]
@@ -214,7 +216,7 @@ def phrase_counts(dictionary: DataFrame, least: int = LEAST) -> DataFrame:
                 keys, good = found.keys(length)
                 # Frequent phrases too many to share: each block counts all of its own.
                 tally = kept or _Tally(length, np.unique(keys[good & found.owned[: len(keys)]]))
-                out += tally.add(found, keys, good, found.keys(length, other)[0])
+                out += tally.add(found, keys, good, other)
                 out += [] if kept else tally.rows()
             yield as_batch(out)
         for tally in filter(None, tallies):
