@@ -7,9 +7,7 @@ place, so about one position in thirteen enters.  Spark sorts positions by rank;
 surroundings differ between documents go on to the comparison of single 50-byte strings.
 
 Bytes go only where two independent hashes of the text agree, 128 bits in all (96 for surroundings):
-even among all positions of 100 TB, chance makes no two different strings equal.  Ranks that a
-sample of the documents finds often are spread over tasks by their surroundings.  The sample
-decides where rows are compared, never what is removed.
+even among all positions of 100 TB, chance makes no two different strings equal.
 
 Defined results for unusual input: a null or empty text has no bytes; texts under 50 bytes stay
 whole; documents with the same id are no source for each other, and those without id are none and
@@ -18,7 +16,7 @@ stay whole; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +32,6 @@ FIRST = 25
 WINDOW = LENGTH - FIRST + 1
 HALF = WINDOW // 2
 
-SAMPLED = 64
-"""One document in so many is looked at for common ranks."""
-
-MOST_COMMON = 256
-
 BLOCK = 1 << 18
 """Bytes of text hashed at once, so that the arrays stay in a core's cache."""
 
@@ -72,27 +65,18 @@ def anchors(rolled: Rolling, begin: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return at[good], grams[at[good]], text[good]
 
 
-def _anchor_ranks(common: frozenset[int] = frozenset()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rank of each anchor, a hash ``around`` of the bytes around it, and ``place``: half of another one, then the position.
-
-    ``deal`` keeps equal ranks in one task, or only equal surroundings where the rank is ``common``.
-    """
-    often = np.array(sorted(common), np.int64)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, BLOCK):
-            flat = flatten(texts)
-            rolled = Rolling(flat.data)
-            at, grams, text = anchors(rolled, flat.begin, flat.end)
-            span = np.maximum(at - WINDOW + 1, flat.begin[text]), np.minimum(at + LENGTH, flat.end[text])
-            around, ranks = rolled.spans(*span).view(np.int64), grams.view(np.int64)
-            check = Rolling(flat.data, second=True).spans(*span)
-            place = (check >> np.uint64(32) << np.uint64(32)) | (at - flat.begin[text]).astype(np.uint64)
-            deal = np.where(np.isin(ranks, often), around, 0)
-            doc = rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([doc, *map(pa.array, (ranks, deal, around, place.view(np.int64)))], ["doc_id", "rank", "deal", "around", "place"])
-
-    return rank
+def _rank_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rank of each anchor, a hash ``around`` of the bytes around it, and ``place``: half of another one, then the position."""
+    for rows, texts in slices(batches, BLOCK):
+        flat = flatten(texts)
+        rolled = Rolling(flat.data)
+        at, grams, text = anchors(rolled, flat.begin, flat.end)
+        span = np.maximum(at - WINDOW + 1, flat.begin[text]), np.minimum(at + LENGTH, flat.end[text])
+        check = Rolling(flat.data, second=True).spans(*span)
+        place = (check >> np.uint64(32) << np.uint64(32)) | (at - flat.begin[text]).astype(np.uint64)
+        doc = rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text))
+        columns = [pa.array(x.view(np.int64)) for x in (grams, rolled.spans(*span), place)]
+        yield pa.RecordBatch.from_arrays([doc, *columns], ["doc_id", "rank", "around", "place"])
 
 
 def _opened(rows: pa.RecordBatch, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,27 +132,21 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    columns = f"{key}, rank long, deal long, around long, place long"
-    few = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInArrow(_anchor_ranks(), columns)
-    common = frozenset(r["rank"] for r in few.groupBy("rank").count().where("count > 8").orderBy(F.desc("count")).limit(MOST_COMMON).collect())
-    ranked = texts.mapInArrow(_anchor_ranks(common), columns).repartition("rank", "deal")
+    ranked = texts.mapInArrow(_rank_anchors, f"{key}, rank long, around long, place long").repartition("rank")
     ranked = ranked.selectExpr("*", "shiftright(place, 32) AS check").selectExpr(
-        "doc_id", "int(place & 4294967295) AS at", "deal",
-        "min(doc_id) OVER (PARTITION BY rank, deal, around, check) AS first",
-        "min(doc_id) OVER (PARTITION BY rank, deal) AS least", "max(doc_id) OVER (PARTITION BY rank, deal) AS most",
-        "min(around) OVER (PARTITION BY rank, deal) != max(around) OVER (PARTITION BY rank, deal) AS varied",
+        "doc_id", "int(place & 4294967295) AS at",
+        "min(doc_id) OVER (PARTITION BY rank, around, check) AS first",
+        "min(doc_id) OVER (PARTITION BY rank) AS least", "max(doc_id) OVER (PARTITION BY rank) AS most",
+        "min(around) OVER (PARTITION BY rank) != max(around) OVER (PARTITION BY rank) AS varied",
     )
-    # A common rank has other surroundings in other tasks, so it always goes on.
-    shared = saved(ranked.where("deal != 0 OR least != most AND (varied OR doc_id > first)").selectExpr("doc_id", "at", "doc_id > first AS covered"), "shared-anchors")
+    shared = saved(ranked.where("least != most AND (varied OR doc_id > first)").selectExpr("doc_id", "at", "doc_id > first AS covered"), "shared-anchors")
 
     sides = texts.join(_positions(shared.where("NOT covered")), "doc_id").mapInArrow(_rank_sides, f"{key}, at int, rank long")
-    sides = saved(sides, "anchor-sides")
-    met = sides.groupBy("rank").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least != most").select("rank")
-    sides = saved(sides.join(met, "rank", "left_semi").select("doc_id", "at"), "shared-sides")
+    sides = sides.selectExpr("doc_id", "at", "min(doc_id) OVER (PARTITION BY rank) != max(doc_id) OVER (PARTITION BY rank) AS met")
+    sides = saved(sides.where("met").select("doc_id", "at"), "shared-sides")
 
-    strings = saved(texts.join(_positions(sides), "doc_id").mapInArrow(_rank_strings, f"{key}, at int, rank long, check long"), "strings")
-    firsts = strings.groupBy("rank", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").drop("last")
-    strings = strings.join(firsts, ["rank", "check"]).where("doc_id > first")
+    strings = texts.join(_positions(sides), "doc_id").mapInArrow(_rank_strings, f"{key}, at int, rank long, check long")
+    strings = strings.selectExpr("doc_id", "at", "doc_id > min(doc_id) OVER (PARTITION BY rank, check) AS covered").where("covered")
 
     spans = shared.where("covered").selectExpr("doc_id", f"greatest(at - {WINDOW - 1}, 0) AS start", f"at + {LENGTH} AS stop")
     spans = spans.union(strings.selectExpr("doc_id", "at AS start", f"at + {LENGTH} AS stop"))

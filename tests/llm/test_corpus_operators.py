@@ -187,8 +187,7 @@ def test_texts_without_a_common_passage_stay_whole(spark):
     assert [r["n_removed"] for r in repeated_passages.remove_repeats(rows).collect()] == [0, 0]
 
 
-def test_passages_equal_brute_force_with_common_strings(spark, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+def test_passages_equal_brute_force_with_common_strings(spark):
     random = np.random.default_rng(9)
     common = ["".join(random.choice(list("abcd"), n)) for n in (25, 30, 49, 50, 51, 70, 90)]
     texts = ["".join(str(random.choice(common)) if random.random() < 0.5 else "".join(random.choice(list("ab"), random.integers(1, 30))) for _ in range(8)) for _ in range(150)]
