@@ -1,13 +1,20 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 Words fall into classes by how they end.  The chance of a word is that of its class after the
-three words before it, times its share of its class.  The first factor is a softmax over
-hashed features: each earlier word's class, which gives n-gram and skip features, and the pair
-of the last two.  It is trained by gradient updates computed in parallel over counts of class
-sequences.  The shares come from word counts of the whole training part.
+three words before it, times that of the word within its class after the word before it.
 
-Word counts grow with the corpus and are never gathered in one place: each part of the documents
-gets back the counts of its own words.
+The first factor is a softmax over hashed features: each earlier word's class, which gives n-gram
+and skip features, and the pair of the last two.  It is trained by gradient updates computed in
+parallel over counts of class sequences.
+
+The second factor is a softmax over the words of the class.  Its features are the word itself and
+the hashed pair of the word before and the word.  With one pair for each word and context, the
+weights that meet the discounted pair counts are known without search: a pair seen T times among N
+words of its class and context gets the chance (T - D) / N, and what is left goes to all words of
+the class by their plain counts.
+
+Counts of words and pairs grow with the corpus and are never gathered in one place: each part of the
+documents gets back those of its own words and pairs.
 
 Defined results for unusual input: a null or empty text is just its end token; repeated rows
 count each; with no training documents every word is unknown; an empty table gives an empty
@@ -20,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +43,17 @@ STEPS = 12
 STATS_PARTS = 16
 END = np.uint64(0)
 
+MIN_PAIR = 3
+"""Word pairs seen less often in the training documents are not features."""
+
+DISCOUNT = 0.75
+WORD_BITS = np.uint64((1 << 24) - 1)
+"""The bits of a pair's number that tell the word; the others tell its class and the word before."""
+
+RANGES_A_PART = 4
+PACKED_PAIRS = "part long, range long, size long, pairs binary, numbers binary"
+PAIR_SCHEMA = pa.schema([("part", pa.int64()), ("range", pa.int64()), ("size", pa.int64()), ("pairs", pa.binary()), ("numbers", pa.binary())])
+
 
 def held_out(doc_id: Column) -> Column:
     """One seventh of the documents, chosen by id, that the model never learns from."""
@@ -137,6 +156,96 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
         yield current, *(np.concatenate(x) for x in zip(*held))
 
 
+def pair_numbers(keys: np.ndarray) -> np.ndarray:
+    """A number for each token and the one before it; pairs of one context are neighbours in order.
+
+    The word bits are never 0: that number stands for the context itself.
+    """
+    before = np.concatenate(([END], keys[:-1]))
+    context = mix(mix(before) + (keys & np.uint64(CLASSES - 1)))
+    return context & ~WORD_BITS | mix(keys) & WORD_BITS | np.uint64(1)
+
+
+def _pack(part: int, within: int, pairs: np.ndarray, numbers: np.ndarray) -> dict:
+    """Sorted pair numbers as compressed differences, with a 32-bit number for each."""
+    planes = (np.diff(pairs, prepend=np.uint64(0)), numbers)
+    small = [pa.compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes(), "zstd", asbytes=True) for x in planes]
+    return {"part": part, "range": within, "size": len(pairs), "pairs": small[0], "numbers": small[1]}
+
+
+def _unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    def plane(data: bytes, width: int) -> np.ndarray:
+        raw = pa.decompress(data, row["size"] * width, "zstd", asbytes=True)
+        return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T)
+
+    return np.cumsum(plane(row["pairs"], 8).view(np.uint64).ravel()), plane(row["numbers"], 4).view(kind).ravel()
+
+
+def _count_pairs(ranges: int):
+    """Each part's distinct word pairs with their counts in its training documents, packed by ranges of pairs."""
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, keys, learned in _by_part(batches):
+            word = keys != END
+            pairs, at = np.unique(pair_numbers(keys)[word], return_inverse=True)
+            n = np.bincount(at, learned[word], len(pairs)).astype(np.uint32)
+            cuts = [0, *np.searchsorted(pairs, bounds), len(pairs)]
+            packed = [_pack(part, i, pairs[a:b], n[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            if packed:
+                yield pa.RecordBatch.from_pylist(packed, PAIR_SCHEMA)
+
+    return count
+
+
+def pair_chances(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted distinct pairs seen ``n`` times: the chance of each, and what its context leaves to plain counts."""
+    first = np.flatnonzero(np.diff(pairs & ~WORD_BITS, prepend=~pairs[:1]))
+    context = np.repeat(np.arange(len(first)), np.diff(first, append=len(pairs)))
+    chance = np.where(n >= MIN_PAIR, n - DISCOUNT, 0) / np.maximum(np.add.reduceat(n, first), 1)[context]
+    return chance, 1 - np.add.reduceat(chance, first)[context]
+
+
+def _weigh_pairs(rows: pa.Table) -> pa.Table:
+    """Adds up one range of pairs over all parts; each part gets back the chances of its own pairs and contexts."""
+    rows = rows.to_pylist()
+    parts = [_unpack(row, np.uint32) for row in rows]
+    pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
+    chance, left = pair_chances(pairs, np.bincount(at, np.concatenate([n for _, n in parts])))
+    packed, start = [], 0
+    for row, (mine, _) in zip(rows, parts):
+        where = at[start : start + len(mine)]
+        start += len(mine)
+        used, lone = chance[where] > 0, left[where] < 1
+        contexts, one = np.unique(mine[lone] & ~WORD_BITS, return_index=True)
+        number = np.concatenate((mine[used], contexts))
+        value = np.concatenate((chance[where][used], left[where][lone][one])).astype(np.float32)
+        order = np.argsort(number)
+        if len(order):
+            packed.append(_pack(row["part"], row["range"], number[order], value[order]))
+    return pa.Table.from_pylist(packed, PAIR_SCHEMA)
+
+
+class PairChances:
+    """Looks up the chances that word pairs give to their second word."""
+
+    def __init__(self, rows: list[dict]):
+        # Last comes a number that no pair has, so that each search ends at a place.
+        found = [_unpack(row, np.float32) for row in rows] + [(np.array([~np.uint64(1)]), np.zeros(1, np.float32))]
+        self.number, first = np.unique(np.concatenate([n for n, _ in found]), return_index=True)
+        self.value = np.concatenate([v for _, v in found])[first]
+
+    def _find(self, number: np.ndarray, missing: float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.number, number), len(self.number) - 1)
+        return np.where(self.number[at] == number, self.value[at], missing)
+
+    def within_class(self, keys: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """The chance of each token within its class, from its ``share`` by plain counts."""
+        pairs = pair_numbers(keys)
+        chance = self._find(pairs, 0) + self._find(pairs & ~WORD_BITS, 1) * share
+        return np.where(keys == END, share, chance)
+
+
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(CLASSES**4, np.int64)
     for rows, texts in slices(batches):
@@ -167,10 +276,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     trained = int(totals.sum())
     space = trained + int(distinct.sum()) + 1
 
+    ranges = RANGES_A_PART * ((texts.agg(F.max("part")).first()[0] or 0) + 1)
+    pairs = texts.mapInArrow(_count_pairs(ranges), PACKED_PAIRS).groupBy("range").applyInArrow(_weigh_pairs, PACKED_PAIRS)
+    known = known.unionByName(saved(pairs, "word-pairs"), allowMissingColumns=True)
+
     fields = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string(fields).fields])
 
     def score(rows: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        packed = vocabulary["pairs"].is_valid()
+        after = PairChances(vocabulary.filter(packed).to_pylist())
+        vocabulary = vocabulary.filter(pc.invert(packed))
         word, first = np.unique(vocabulary["word"].to_numpy().view(np.uint64), return_index=True)
         count = vocabulary["n"].to_numpy()[first]
         parts = []
@@ -180,7 +296,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             context, kind = _features(keys, sizes), (keys & np.uint64(CLASSES - 1)).astype(np.int64)
             contexts, at = np.unique(context, return_inverse=True)
             chance = class_chances(weights, contexts)[at, kind] / np.log(10)
-            share = np.log10((n + 1) / (totals + distinct + 1)[kind])
+            share = np.log10(after.within_class(keys, (n + 1) / (totals + distinct + 1)[kind]))
             first = np.cumsum(sizes) - sizes
             total = lambda x: np.add.reduceat(x, first)
             parts.append(pa.table([

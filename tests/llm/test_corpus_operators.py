@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small rows made up for these tests."""
 
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -222,6 +223,40 @@ def test_language_model_covers_every_document(docs):
     assert all(r["score"] < 0 and r["base_score"] < 0 for r in found.values())
 
 
+def test_language_model_knows_word_order(spark):
+    """Held-out texts are likelier under the model than under plain counts, and than with their words shuffled."""
+    rng = np.random.default_rng(3)
+    follows = rng.integers(0, 300, (300, 3))
+
+    def walk(size: int) -> list[str]:
+        at, found = 0, []
+        for choice in rng.integers(0, 3, size):
+            at = follows[at, choice]
+            found.append(f"w{at}x{at % 17}")
+        return found
+
+    texts = {i: walk(60) for i in range(800)}
+    unseen = [i for i in texts if crc32(str(i).encode()) % 7 == 2]
+    # Shuffled copies get ids of held-out documents too, so that the model does not learn from them.
+    free = (i for i in range(10_000, 20_000) if crc32(str(i).encode()) % 7 == 2)
+    shuffled = {next(free): i for i in unseen}
+    rows = [(i, " ".join(t)) for i, t in texts.items()] + [(j, " ".join(rng.permutation(texts[i]))) for j, i in shuffled.items()]
+    found = by_id(language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    assert all(found[j]["held_out"] and found[i]["score"] > found[j]["score"] + 10 for j, i in shuffled.items())
+    assert all(found[i]["score"] > found[i]["base_score"] + 10 for i in unseen)
+    assert all(abs(found[i]["base_score"] - found[j]["base_score"]) < 1e-6 for j, i in shuffled.items())
+
+
+def test_chances_after_a_word_add_up_to_one():
+    words = language_model.tokens([b"a bb", b"a cb", b"a bb", b"c bb", b"a bb", b"a cb", b"a cb", b"a db"])[0]
+    pairs, n = np.unique(language_model.pair_numbers(words)[words != 0], return_counts=True)
+    chance, left = language_model.pair_chances(pairs, n)
+    context = pairs & ~language_model.WORD_BITS
+    for one in np.unique(context):
+        assert np.isclose(chance[context == one].sum() + left[context == one][0], 1)
+    assert (chance > 0).sum() >= 2
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for operator in (
