@@ -50,7 +50,9 @@ DISCOUNT = 0.75
 WORD_BITS = np.uint64((1 << 24) - 1)
 """The bits of a pair's number that tell the word; the others tell its class and the word before."""
 
-RANGES_A_PART = 4
+RANGE_BYTES = 8 << 20
+"""Text for each range of word pairs; a range is added up by one task."""
+
 PACKED_PAIRS = "part long, range long, size long, pairs binary, numbers binary"
 PAIR_SCHEMA = pa.schema([("part", pa.int64()), ("range", pa.int64()), ("size", pa.int64()), ("pairs", pa.binary()), ("numbers", pa.binary())])
 
@@ -276,7 +278,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     trained = int(totals.sum())
     space = trained + int(distinct.sum()) + 1
 
-    ranges = RANGES_A_PART * ((texts.agg(F.max("part")).first()[0] or 0) + 1)
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
     pairs = texts.mapInArrow(_count_pairs(ranges), PACKED_PAIRS).groupBy("range").applyInArrow(_weigh_pairs, PACKED_PAIRS)
     known = known.unionByName(saved(pairs, "word-pairs"), allowMissingColumns=True)
 
