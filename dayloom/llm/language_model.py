@@ -232,19 +232,22 @@ class PairChances:
     """Looks up the chances that word pairs give to their second word."""
 
     def __init__(self, rows: list[dict]):
-        # Last comes a number that no pair has, so that each search ends at a place.
-        found = [_unpack(row, np.float32) for row in rows] + [(np.array([~np.uint64(1)]), np.zeros(1, np.float32))]
+        # The greatest number comes last, so that each search ends at a place.
+        found = [_unpack(row, np.float32) for row in rows] + [(np.array([~np.uint64(0)]), np.zeros(1, np.float32))]
         self.number, first = np.unique(np.concatenate([n for n, _ in found]), return_index=True)
         self.value = np.concatenate([v for _, v in found])[first]
 
     def _find(self, number: np.ndarray, missing: float) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.number, number), len(self.number) - 1)
+        at = np.searchsorted(self.number, number)
         return np.where(self.number[at] == number, self.value[at], missing)
 
     def within_class(self, keys: np.ndarray, share: np.ndarray) -> np.ndarray:
         """The chance of each token within its class, from its ``share`` by plain counts."""
         pairs = pair_numbers(keys)
-        chance = self._find(pairs, 0) + self._find(pairs & ~WORD_BITS, 1) * share
+        # Sorted numbers are found several times faster, and contexts have the same order.
+        order = np.argsort(pairs)
+        pairs, chance = pairs[order], np.empty(len(keys))
+        chance[order] = self._find(pairs, 0) + self._find(pairs & ~WORD_BITS, 1) * share[order]
         return np.where(keys == END, share, chance)
 
 
