@@ -87,7 +87,7 @@ def cost_fact(staging: DataFrame, aliases: dict[str, str] | None = None) -> Data
 
 
 def export_rows(lines: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Staging rows from CSV export lines: nine columns picked by header name.
+    """Staging rows from CSV export lines, one per record: nine columns picked by header name.
 
     The ad name fills campaign_name and adset_name, the report start fills imp_date and
     date_start, clicks is '', os is the word after the ad name's first '- '.  Values stay

@@ -71,13 +71,15 @@ def read_export_csv(spark: SparkSession, path: str, null_tokens: list[str] | Non
 
     Quotes are escaped by doubling; a partial schema would bind by position, so all
     columns are read and picked later by header name.  Cells equal to one of
-    ``null_tokens`` become NULL.
+    ``null_tokens`` become NULL.  Quoted cells may run over lines, so each file is read by
+    one task; files too large for that can be landed as lines (``sources.csv_records``).
     """
     from pyspark.sql import functions as F
 
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

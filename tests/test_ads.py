@@ -16,7 +16,7 @@ from dayloom.sources import landed
 from dayloom.sources.schemas import EXPORT_LINES, STAGING_COLUMNS
 
 # Export lines made up for the test: reordered columns, an extra column, quoted commas
-# and quotes, an en dash, blank cells and a short line.
+# and quotes, an en dash, blank cells, a short line and an ad name over three lines.
 FILES = {
     "a.csv": [
         'Reporting starts,Reporting ends,Ad name,Extra,Age,Gender,Amount spent (USD),Impressions,Reach,Mobile app installs',
@@ -28,6 +28,10 @@ FILES = {
     "b.csv": [
         'Ad name,Age,Gender,Reporting starts,Reporting ends,Amount spent (USD),Impressions,Reach,Mobile app installs',
         'Promo - GP - Boss v9,35-44,male,2025-03-08,2025-03-08,1.00,10,9,1',
+        '"Promo - iOS - Winter,',
+        '',
+        'second ""wave""",18-24,female,2025-03-09,2025-03-09,2.50,20,19,3',
+        'Promo - GP - Boss v10,35-44,male,2025-03-09,2025-03-09,1.50,11,9,',
     ],
 }
 
