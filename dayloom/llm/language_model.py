@@ -13,8 +13,9 @@ weights that meet the discounted pair counts are known without search: a pair se
 words of its class and context gets the chance (T - D) / N, and what is left goes to all words of
 the class by their plain counts.
 
-Counts of words and pairs grow with the corpus and are never gathered in one place: each part of the
-documents gets back those of its own words and pairs.
+Texts are turned into numbered words once, in blocks of bounded size.  Counts of words and pairs grow
+with the corpus and are never gathered in one place: each range of them is added up by one task, and
+each block gets back the values of its own words and pairs, in the order in which it sent them.
 
 Defined results for unusual input: a null or empty text is just its end token; repeated rows
 count each; with no training documents every word is unknown; an empty table gives an empty
@@ -27,7 +28,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,11 +50,17 @@ DISCOUNT = 0.75
 WORD_BITS = np.uint64((1 << 24) - 1)
 """The bits of a pair's number that tell the word; the others tell its class and the word before."""
 
-RANGE_BYTES = 8 << 20
-"""Text for each range of word pairs; a range is added up by one task."""
+BLOCK_TOKENS = 1 << 21
+"""Tokens handled at once, in a block of texts or a range of words or pairs; a longer text is a block of its own."""
 
-PACKED_PAIRS = "part long, range long, size long, pairs binary, numbers binary"
-PAIR_SCHEMA = pa.schema([("part", pa.int64()), ("range", pa.int64()), ("size", pa.int64()), ("pairs", pa.binary()), ("numbers", pa.binary())])
+COUNTS = "block long, pairs boolean, range long, size long, numbers binary, counts binary"
+COUNTS_SCHEMA = pa.schema([("block", pa.int64()), ("pairs", pa.bool_()), ("range", pa.int64()), ("size", pa.int64()), ("numbers", pa.binary()), ("counts", pa.binary())])
+
+SUMS = "block long, pairs boolean, range long, size long, contexts long, sums binary, left binary, class_words array<long>, class_distinct array<long>"
+SUMS_SCHEMA = pa.schema([
+    ("block", pa.int64()), ("pairs", pa.bool_()), ("range", pa.int64()), ("size", pa.int64()), ("contexts", pa.int64()), ("sums", pa.binary()), ("left", pa.binary()),
+    ("class_words", pa.list_(pa.int64())), ("class_distinct", pa.list_(pa.int64())),
+])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -130,32 +136,73 @@ def train(sequences: DataFrame) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each part's distinct words, and how often they occur in its training documents."""
-    for part, keys, learned in _by_part(batches):
-        word, at = np.unique(keys, return_inverse=True)
-        count = np.bincount(at, learned).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(word), part)), pa.array(word.view(np.int64)), pa.array(count)], ["part", "word", "n"])
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers compressed by place: the lowest bytes of all, then the next."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = pa.decompress(data, size * width, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
 
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as blocks of numbered words, the most frequent words first."""
+    held, size, made = [], 0, 0
+
+    def block() -> pa.RecordBatch:
+        words, place, count = np.unique(np.concatenate([h[4] for h in held]), return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")
+        number = np.empty(len(order), np.uint32)
+        number[order] = np.arange(len(order), dtype=np.uint32)
+        ids, out, sizes = (pa.array([[x for h in held for x in h[i]]], pa.list_(kind)) for i, kind in ((1, id_type), (2, pa.bool_()), (3, pa.int64())))
+        packed = [_pack(np.diff(words[order], prepend=np.uint64(0))), _pack(number[place])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([(held[0][0] << 32) + made]), ids, out, sizes, pa.array([len(place)]), pa.array([len(words)]), *(pa.array([x], pa.binary()) for x in packed)],
+            ["block", "doc_ids", "held_out", "sizes", "n_tokens", "n_words", "words", "places"],
+        )
 
-def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Distinct words are gathered over several batches of a part, up to a bounded number of tokens."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    current, size = None, 0
     for rows, texts in slices(batches):
-        parts = rows.column(rows.schema.get_field_index("part")).to_numpy()
-        learned = ~rows.column(rows.schema.get_field_index("held_out")).to_numpy(zero_copy_only=False).astype(bool)
-        for part in np.unique(parts):
-            mine = np.flatnonzero(parts == part)
-            keys, sizes = tokens([texts[i] for i in mine])
-            if held and (part != current or size > 1 << 22):
-                yield current, *(np.concatenate(x) for x in zip(*held))
-                held, size = [], 0
-            current = int(part)
-            held.append((keys, np.repeat(learned[mine], sizes)))
-            size += len(keys)
+        part, ids, out = (rows.column(rows.schema.get_field_index(c)) for c in ("part", "doc_id", "held_out"))
+        id_type = ids.type
+        keys, sizes = tokens(texts)
+        if held and size + len(keys) > BLOCK_TOKENS:
+            yield block()
+            held, size, made = [], 0, made + 1
+        held.append((part[0].as_py(), ids.to_pylist(), out.to_pylist(), sizes.tolist(), keys))
+        size += len(keys)
     if held:
-        yield current, *(np.concatenate(x) for x in zip(*held))
+        yield block()
+
+
+class Block:
+    """The texts of one block as keys of their tokens."""
+
+    def __init__(self, row: dict):
+        self.number = row["block"]
+        self.sizes = np.array(row["sizes"])
+        self.learned = np.repeat(~np.array(row["held_out"], bool), self.sizes)
+        self._words = np.cumsum(_unpack(row["words"], row["n_words"], np.uint64), dtype=np.uint64)
+        self._places = _unpack(row["places"], row["n_tokens"], np.uint32)
+        self.keys = self._words[self._places]
+
+    def distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The block's words in order, and the place of each token among them."""
+        order = np.argsort(self._words)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return self._words[order], place[self._places]
+
+    def distinct_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The block's word pairs in order, and the place of each token's pair; end tokens have none."""
+        return np.unique(pair_numbers(self.keys)[self.keys != END], return_inverse=True)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield Block(batch.slice(i, 1).to_pylist()[0])
 
 
 def pair_numbers(keys: np.ndarray) -> np.ndarray:
@@ -168,34 +215,23 @@ def pair_numbers(keys: np.ndarray) -> np.ndarray:
     return context & ~WORD_BITS | mix(keys) & WORD_BITS | np.uint64(1)
 
 
-def _pack(part: int, within: int, pairs: np.ndarray, numbers: np.ndarray) -> dict:
-    """Sorted pair numbers as compressed differences, with a 32-bit number for each."""
-    planes = (np.diff(pairs, prepend=np.uint64(0)), numbers)
-    small = [pa.compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes(), "zstd", asbytes=True) for x in planes]
-    return {"part": part, "range": within, "size": len(pairs), "pairs": small[0], "numbers": small[1]}
-
-
-def _unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    def plane(data: bytes, width: int) -> np.ndarray:
-        raw = pa.decompress(data, row["size"] * width, "zstd", asbytes=True)
-        return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T)
-
-    return np.cumsum(plane(row["pairs"], 8).view(np.uint64).ravel()), plane(row["numbers"], 4).view(kind).ravel()
-
-
-def _count_pairs(ranges: int):
-    """Each part's distinct word pairs with their counts in its training documents, packed by ranges of pairs."""
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+def _count_by_range(ranges: int):
+    """Each block's distinct words and word pairs with their counts in its training documents, by ranges."""
+    # A range ends with a context, so that one task sees all pairs of it.
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64) & ~WORD_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, keys, learned in _by_part(batches):
-            word = keys != END
-            pairs, at = np.unique(pair_numbers(keys)[word], return_inverse=True)
-            n = np.bincount(at, learned[word], len(pairs)).astype(np.uint32)
-            cuts = [0, *np.searchsorted(pairs, bounds), len(pairs)]
-            packed = [_pack(part, i, pairs[a:b], n[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            if packed:
-                yield pa.RecordBatch.from_pylist(packed, PAIR_SCHEMA)
+        for block in _opened(batches):
+            for pairs in (False, True):
+                numbers, at = block.distinct_pairs() if pairs else block.distinct_words()
+                n = np.bincount(at, block.learned[block.keys != END] if pairs else block.learned, len(numbers)).astype(np.uint32)
+                cuts = [0, *np.searchsorted(numbers, bounds), len(numbers)]
+                rows = [
+                    {"block": block.number, "pairs": pairs, "range": i, "size": b - a, "numbers": _pack(np.diff(numbers[a:b], prepend=np.uint64(0))), "counts": _pack(n[a:b])}
+                    for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
+                ]
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, COUNTS_SCHEMA)
 
     return count
 
@@ -208,55 +244,56 @@ def pair_chances(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return chance, 1 - np.add.reduceat(chance, first)[context]
 
 
-def _weigh_pairs(rows: pa.Table) -> pa.Table:
-    """Adds up one range of pairs over all parts; each part gets back the chances of its own pairs and contexts."""
+def _first_of_context(pairs: np.ndarray) -> np.ndarray:
+    """True where a context begins among sorted pairs."""
+    return np.diff(pairs & ~WORD_BITS, prepend=~pairs[:1]) != 0
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Adds up one range over all blocks; each block gets back the values of its own words or pairs.
+
+    Words have their counts, pairs their chances and what their contexts leave to plain counts.
+    """
     rows = rows.to_pylist()
-    parts = [_unpack(row, np.uint32) for row in rows]
-    pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-    chance, left = pair_chances(pairs, np.bincount(at, np.concatenate([n for _, n in parts])))
-    packed, start = [], 0
-    for row, (mine, _) in zip(rows, parts):
+    parts = [np.cumsum(_unpack(r["numbers"], r["size"], np.uint64), dtype=np.uint64) for r in rows]
+    numbers, at = np.unique(np.concatenate(parts), return_inverse=True)
+    n = np.bincount(at, np.concatenate([_unpack(r["counts"], r["size"], np.uint32) for r in rows])).astype(np.int64)
+    pairs = rows[0]["pairs"]
+    sums, left = (x.astype(np.float32) for x in pair_chances(numbers, n)) if pairs else (n, None)
+    found, start = [], 0
+    for row, mine in zip(rows, parts):
         where = at[start : start + len(mine)]
         start += len(mine)
-        used, lone = chance[where] > 0, left[where] < 1
-        contexts, one = np.unique(mine[lone] & ~WORD_BITS, return_index=True)
-        number = np.concatenate((mine[used], contexts))
-        value = np.concatenate((chance[where][used], left[where][lone][one])).astype(np.float32)
-        order = np.argsort(number)
-        if len(order):
-            packed.append(_pack(row["part"], row["range"], number[order], value[order]))
-    return pa.Table.from_pylist(packed, PAIR_SCHEMA)
-
-
-class PairChances:
-    """Looks up the chances that word pairs give to their second word."""
-
-    def __init__(self, rows: list[dict]):
-        # The greatest number comes last, so that each search ends at a place.
-        found = [_unpack(row, np.float32) for row in rows] + [(np.array([~np.uint64(0)]), np.zeros(1, np.float32))]
-        self.number, first = np.unique(np.concatenate([n for n, _ in found]), return_index=True)
-        self.value = np.concatenate([v for _, v in found])[first]
-
-    def _find(self, number: np.ndarray, missing: float) -> np.ndarray:
-        at = np.searchsorted(self.number, number)
-        return np.where(self.number[at] == number, self.value[at], missing)
-
-    def within_class(self, keys: np.ndarray, share: np.ndarray) -> np.ndarray:
-        """The chance of each token within its class, from its ``share`` by plain counts."""
-        pairs = pair_numbers(keys)
-        # Sorted numbers are found several times faster, and contexts have the same order.
-        order = np.argsort(pairs)
-        pairs, chance = pairs[order], np.empty(len(keys))
-        chance[order] = self._find(pairs, 0) + self._find(pairs & ~WORD_BITS, 1) * share[order]
-        return np.where(keys == END, share, chance)
+        one = {k: row[k] for k in ("block", "pairs", "range", "size")} | {"sums": _pack(sums[where])}
+        if pairs:
+            contexts = left[where[_first_of_context(mine)]]
+            one |= {"contexts": len(contexts), "left": _pack(contexts)}
+        found.append(one)
+    if not pairs:
+        kind = (numbers & np.uint64(CLASSES - 1)).astype(np.int64)
+        found[0] |= {"class_words": np.bincount(kind, n, CLASSES).astype(np.int64), "class_distinct": np.bincount(kind, n > 0, CLASSES).astype(np.int64)}
+    return pa.Table.from_pylist(found, SUMS_SCHEMA)
+
+
+def _joined(rows: list[dict], name: str, size: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpack(r[name], r[size], kind) for r in rows)])
+
+
+def within_class(block: Block, rows: list[dict], share: np.ndarray) -> np.ndarray:
+    """The chance of each token within its class, from its ``share`` by plain counts and the sums of its pairs."""
+    word = block.keys != END
+    pairs, at = block.distinct_pairs()
+    context = np.cumsum(_first_of_context(pairs)) - 1
+    chance = share.copy()
+    chance[word] = _joined(rows, "sums", "size", np.float32)[at] + _joined(rows, "left", "contexts", np.float32)[context][at] * share[word]
+    return chance
 
 
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(CLASSES**4, np.int64)
-    for rows, texts in slices(batches):
-        keys, sizes = tokens(texts)
-        code = _features(keys, sizes) * CLASSES + (keys & np.uint64(CLASSES - 1)).astype(np.int64)
-        total += np.bincount(code, minlength=len(total))
+    for block in _opened(batches):
+        code = _features(block.keys, block.sizes) * CLASSES + (block.keys & np.uint64(CLASSES - 1)).astype(np.int64)
+        total += np.bincount(code[block.learned], minlength=len(total))
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["code", "n"])
 
@@ -266,52 +303,44 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Scores are log10 probabilities of the whole text with its end token.
     """
-    texts = saved(docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"), F.spark_partition_id().cast("long").alias("part")), "model-texts")
-    sequences = texts.where("NOT held_out").mapInArrow(_count_sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    id_type = docs.schema["doc_id"].dataType
+    texts = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"), F.spark_partition_id().cast("long").alias("part"))
+    fields = "block long, held_out array<boolean>, sizes array<long>, n_tokens long, n_words long, words binary, places binary"
+    columns = T._parse_datatype_string(fields).fields
+    blocks = saved(texts.mapInArrow(_to_blocks, T.StructType([columns[0], T.StructField("doc_ids", T.ArrayType(id_type)), *columns[1:]])), "numbered-words")
+
+    sequences = blocks.mapInArrow(_count_sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     weights = train(saved(sequences.coalesce(STATS_PARTS), "class-sequences"))
 
-    counts = texts.mapInArrow(_count_words, "part long, word long, n long")
-    known = saved(counts.selectExpr("part", "word", "sum(n) OVER (PARTITION BY word) AS n"), "word-counts")
-    # The row of the smallest part stands for a word, so that each is counted once.
-    once = known.groupBy("word").agg(F.max("n").alias("n")).where("n > 0")
-    sums = once.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
+    ranges = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // BLOCK_TOKENS + 1
+    sums = saved(blocks.mapInArrow(_count_by_range(ranges), COUNTS).groupBy("pairs", "range").applyInArrow(_add_up, SUMS), "word-and-pair-sums")
+    by_class = sums.select(F.posexplode(F.arrays_zip("class_words", "class_distinct"))).groupBy("pos").agg(F.sum("col.class_words"), F.sum("col.class_distinct"))
     totals, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in sums:
-        totals[row["class"]], distinct[row["class"]] = row["n"], row["distinct"]
+    for kind, n, different in by_class.collect():
+        totals[kind], distinct[kind] = n, different
     trained = int(totals.sum())
     space = trained + int(distinct.sum()) + 1
 
-    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
-    pairs = texts.mapInArrow(_count_pairs(ranges), PACKED_PAIRS).groupBy("range").applyInArrow(_weigh_pairs, PACKED_PAIRS)
-    known = known.unionByName(saved(pairs, "word-pairs"), allowMissingColumns=True)
-
     fields = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T._parse_datatype_string(fields).fields])
-
-    def score(rows: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        packed = vocabulary["pairs"].is_valid()
-        after = PairChances(vocabulary.filter(packed).to_pylist())
-        vocabulary = vocabulary.filter(pc.invert(packed))
-        word, first = np.unique(vocabulary["word"].to_numpy().view(np.uint64), return_index=True)
-        count = vocabulary["n"].to_numpy()[first]
-        parts = []
-        for batch, batch_texts in slices(iter(rows.combine_chunks().to_batches())):
-            keys, sizes = tokens(batch_texts)
-            n = count[np.searchsorted(word, keys)]
-            context, kind = _features(keys, sizes), (keys & np.uint64(CLASSES - 1)).astype(np.int64)
-            contexts, at = np.unique(context, return_inverse=True)
-            chance = class_chances(weights, contexts)[at, kind] / np.log(10)
-            share = np.log10(after.within_class(keys, (n + 1) / (totals + distinct + 1)[kind]))
-            first = np.cumsum(sizes) - sizes
-            total = lambda x: np.add.reduceat(x, first)
-            parts.append(pa.table([
-                batch.column(batch.schema.get_field_index("doc_id")), batch.column(batch.schema.get_field_index("held_out")), pa.array(sizes),
-                pa.array(total((n > 0).astype(np.int64))), pa.array(np.full(len(sizes), trained)),
-                pa.array(total(np.log10((n + 1) / space))), pa.array(total(chance + share)),
-            ], names=schema.names))
-        return pa.concat_tables(parts) if parts else pa.table({f: [] for f in schema.names})
-
-    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(score, schema)
+    schema = T.StructType([T.StructField("doc_id", id_type), *T._parse_datatype_string(fields).fields])
+
+    def score(rows: pa.Table, own: pa.Table) -> pa.Table:
+        block = Block(rows.drop_columns("doc_ids").to_pylist()[0])
+        own = sorted(own.to_pylist(), key=lambda r: r["range"])
+        n = _joined([r for r in own if not r["pairs"]], "sums", "size", np.int64)[block.distinct_words()[1]]
+        context, kind = _features(block.keys, block.sizes), (block.keys & np.uint64(CLASSES - 1)).astype(np.int64)
+        contexts, at = np.unique(context, return_inverse=True)
+        chance = class_chances(weights, contexts)[at, kind] / np.log(10)
+        share = np.log10(within_class(block, [r for r in own if r["pairs"]], (n + 1) / (totals + distinct + 1)[kind]))
+        first = np.cumsum(block.sizes) - block.sizes
+        total = lambda x: np.add.reduceat(x, first)
+        return pa.table([
+            rows["doc_ids"].combine_chunks().flatten(), rows["held_out"].combine_chunks().flatten(), pa.array(block.sizes),
+            pa.array(total((n > 0).astype(np.int64))), pa.array(np.full(len(first), trained)),
+            pa.array(total(np.log10((n + 1) / space))), pa.array(total(chance + share)),
+        ], names=schema.names)
+
+    return blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, schema)
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -247,6 +248,21 @@ def test_language_model_knows_word_order(spark):
     assert all(abs(found[i]["base_score"] - found[j]["base_score"]) < 1e-6 for j, i in shuffled.items())
 
 
+def test_texts_are_kept_as_blocks_of_bounded_size(monkeypatch):
+    """Blocks hold every token in order, in less space than the texts, and no more than a slice of texts each."""
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 1000)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"Word{i}" for i in rng.zipf(1.3, 40_000) % 5000) for _ in range(8)] + [None, ""]
+    rows = pa.RecordBatch.from_pydict({"part": [3] * 10, "doc_id": list(range(10)), "held_out": [False, True] * 5, "text": texts})
+    found = list(language_model._to_blocks(iter([rows])))
+    opened = list(language_model._opened(iter(found)))
+    keys, sizes = language_model.tokens([(t or "").encode() for t in texts])
+    assert len({b.number for b in opened}) == len(found) > 1
+    assert np.array_equal(np.concatenate([b.keys for b in opened]), keys)
+    assert np.array_equal(np.concatenate([b.sizes for b in opened]), sizes)
+    assert sum(b.nbytes for b in found) < sum(len(t or "") for t in texts) / 3
+
+
 def test_chances_after_a_word_add_up_to_one():
     words = language_model.tokens([b"a bb", b"a cb", b"a bb", b"c bb", b"a bb", b"a cb", b"a cb", b"a db"])[0]
     pairs, n = np.unique(language_model.pair_numbers(words)[words != 0], return_counts=True)
