@@ -145,3 +145,27 @@ def test_export_files_import_once(spark, tables_small):
     job.follow(stream(f"{root}/again"), f"{root}/ck-fresh")
     again = job.imported()
     assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
+
+
+def test_later_export_batches_do_not_read_earlier_ones(spark, monkeypatch):
+    from dayloom.sources.schemas import EXPORT_LINES
+    from dayloom.streaming.ads import ExportImports
+
+    def file(name):
+        # Made up for the test.
+        lines = ["Reporting starts,Reporting ends,Ad name,Age,Gender,Amount spent (USD),Impressions,Reach,Mobile app installs", "2025-03-01,2025-03-01,game - ios - a,18-24,male,1.5,10,9,1"]
+        return spark.createDataFrame([{"file_name": name, "line_no": i, "line": x} for i, x in enumerate(lines, 1)], EXPORT_LINES)
+
+    wh = Warehouse(spark, new_work_dir(spark, "export-batches"))
+    job = ExportImports(wh)
+    job.on_batch(file("one.csv"), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(job.store, "read", lambda *_, **__: pytest.fail("read all earlier batches"))
+        job.on_batch(file("two.csv"), 1)
+        job.on_batch(file("two.csv"), 1)
+        job.on_batch(file("one.csv"), 2)
+    assert job.imported().count() == 2
+    restarted = ExportImports(wh)
+    restarted.on_batch(file("two.csv"), 1)
+    restarted.on_batch(file("two.csv").unionByName(file("three.csv")), 3)
+    assert restarted.imported().count() == 3
