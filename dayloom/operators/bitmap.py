@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.bitmaps import day_string
@@ -40,15 +40,8 @@ def activity_strings(active: DataFrame, first: dt.date, last: dt.date) -> DataFr
     return per_day.groupBy(*ACTIVITY_KEY).agg(day_string(F.collect_list("idx"), width).alias("activity"))
 
 
-def activity_range(
-    previous: DataFrame,
-    seeds: DataFrame,
-    active: DataFrame,
-    first: dt.date,
-    last: dt.date,
-    last_day_only: bool = False,
-) -> DataFrame:
-    """Bitmap rows for every day ``first``..``last`` (or only ``last``).
+def activity_rows(previous: DataFrame, seeds: DataFrame, active: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per bitmap, from which ``bitmap_on`` gives its text on any day ``first``..``last``.
 
     ``previous``: bitmap rows (reg_date, game_name, os, uid, bitmap) of ``first - 1``.
     ``seeds``: snapshot rows (dtstatdate, reg_date, game_name, os, uid) of days in the
@@ -77,12 +70,33 @@ def activity_range(
     usable = rows.where(F.col("uid").isNotNull()).join(acts, ["game_name", "uid"], "left")
     idle = rows.where(F.col("uid").isNull()).withColumn("activity", F.lit(None).cast("string"))
     joined = usable.unionByName(idle)
-    both = joined.withColumn("activity", F.coalesce(F.col("activity"), F.repeat(F.lit("0"), width)))
+    return joined.withColumn("activity", F.coalesce(F.col("activity"), F.repeat(F.lit("0"), width)))
+
+
+def bitmap_on(day: Column, first: dt.date) -> Column:
+    """The bitmap of a row of ``activity_rows`` (made from day ``first`` on) as of ``day``."""
+    length = F.datediff(day, F.lit(first)) - F.col("from_idx") + 1
+    return F.concat(F.col("base"), F.substring(F.col("activity"), F.col("from_idx") + 1, length))
+
+
+def bitmaps_of_day(rows: DataFrame, first: dt.date, day: dt.date) -> DataFrame:
+    """The bitmap rows of one day, from ``activity_rows`` made from day ``first`` on."""
+    there = rows.where(F.col("from_day") <= F.lit(day))
+    return there.select(F.lit(day).alias("dtstatdate"), *ROW_COLUMNS, bitmap_on(F.lit(day), first).alias("bitmap"))
+
+
+def activity_range(
+    previous: DataFrame,
+    seeds: DataFrame,
+    active: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    last_day_only: bool = False,
+) -> DataFrame:
+    """Bitmap rows for every day ``first``..``last`` (or only ``last``); inputs as for ``activity_rows``."""
+    rows = activity_rows(previous, seeds, active, first, last)
     if last_day_only:
-        per_day = both.withColumn("dtstatdate", F.lit(last))
-    else:
-        days = F.sequence(F.col("from_day"), F.lit(last), F.expr("INTERVAL 1 DAY"))
-        per_day = both.withColumn("dtstatdate", F.explode(days))
-    length = F.datediff(F.col("dtstatdate"), F.lit(first)) - F.col("from_idx") + 1
-    bitmap = F.concat(F.col("base"), F.substring(F.col("activity"), F.col("from_idx") + 1, length))
-    return per_day.select(F.col("dtstatdate"), *ROW_COLUMNS, bitmap.alias("bitmap"))
+        return bitmaps_of_day(rows, first, last)
+    days = F.sequence(F.col("from_day"), F.lit(last), F.expr("INTERVAL 1 DAY"))
+    per_day = rows.withColumn("dtstatdate", F.explode(days))
+    return per_day.select("dtstatdate", *ROW_COLUMNS, bitmap_on(F.col("dtstatdate"), first).alias("bitmap"))

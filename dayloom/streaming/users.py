@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayloom.functions.events import DEFAULT_TZ, json_scalar, local_day, platform_to_os
-from dayloom.operators.bitmap import activity_range
 from dayloom.operators.snapshot import register_range
-from dayloom.plans.user_jobs import day_list
+from dayloom.plans.user_jobs import day_list, write_bitmap_days
 from dayloom.plans.warehouse import Warehouse
 from dayloom.sources.store import DayTable, previous_day
 from dayloom.streaming.batches import BatchStore, batch_key, run_until_caught_up
@@ -126,8 +125,7 @@ class UserStreams:
             previous = self.wh.bitmap.scan_day(previous_day(from_day))
         seeds = self.wh.snapshot.scan_where_equal("reg_date", from_day, upto)
         counts = self.login_store.read().where(F.col("local_day").between(F.lit(from_day), F.lit(upto)))
-        out = activity_range(previous, seeds, counts.select("game_name", "local_day", "uid"), from_day, upto)
-        self.wh.bitmap.replace_days(out, day_list(from_day, upto))
+        write_bitmap_days(self.wh, previous, seeds, counts.select("game_name", "local_day", "uid"), from_day, upto)
 
     def rebuild_daily_active(self, days: list[dt.date]) -> None:
         counts = self.login_store.read().where(F.col("local_day").isin(days))
@@ -163,8 +161,9 @@ class UserStreams:
     def on_login_batch(self, batch: DataFrame, batch_id: int, with_bitmap: bool = False) -> None:
         """Store the batch's per-user login counts, then rebuild the daily actives of the
         days it touched and, with ``with_bitmap``, the bitmap days it changes."""
-        counts = self._login_counts(batch)
-        self.login_store.write(counts, batch_key(self.checkpoint, batch_id))
+        key = batch_key(self.checkpoint, batch_id)
+        self.login_store.write(self._login_counts(batch), key)
+        counts = self.login_store.read_batch(key)
         # The days one micro-batch touches: a handful of rows, read back to the driver.
         days = sorted(r[0] for r in counts.select("local_day").distinct().collect() if r[0] is not None)
         if days:

@@ -28,3 +28,20 @@ def tables_small() -> str:
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the frames written into day tables, by table folder, in order."""
+    from dayloom.sources.store import DayTable
+
+    plans: dict[str, list[str]] = {}
+    replace_days = DayTable.replace_days
+
+    def noted(table, df, days, **how):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        plans.setdefault(table.root.rsplit("/", 1)[1], []).append(plan if how.get("grouped") else f"Exchange by day\n{plan}")
+        return replace_days(table, df, days, **how)
+
+    monkeypatch.setattr(DayTable, "replace_days", noted)
+    return plans

@@ -169,3 +169,20 @@ def test_later_export_batches_do_not_read_earlier_ones(spark, monkeypatch):
     restarted.on_batch(file("two.csv"), 1)
     restarted.on_batch(file("two.csv").unionByName(file("three.csv")), 3)
     assert restarted.imported().count() == 3
+
+
+def test_streamed_bitmap_days_are_written_without_shuffling_them(spark, written_plans):
+    # Players and events made up for this test.
+    def log(*events):
+        rows = [(dt.datetime(2025, 3, day, 4), "g", f'{{"uid": "{uid}", "platform": "ios"}}', dt.datetime(2025, 3, 5)) for day, uid in events]
+        return spark.createDataFrame(rows, EVENT_LOG)
+
+    wh = Warehouse(spark, new_work_dir(spark, "bitmap-days"))
+    streams = UserStreams(wh, wh.snapshot.read(), wh.bitmap.read(), FIRST, LAST)
+    streams.on_register_batch(log((1, "a"), (2, "b")), 0)
+    streams.on_login_batch(log((1, "a"), (3, "a"), (3, "b")), 0, with_bitmap=True)
+    assert {(r["dtstatdate"].day, r["uid"]): r["bitmap"] for r in wh.bitmap.read().collect()} == {
+        (1, "a"): "1", (2, "a"): "10", (3, "a"): "101", (2, "b"): "1", (3, "b"): "11"
+    }
+    plans = written_plans["dwm_full_user_active_bitmap"]
+    assert plans and not any("Exchange" in plan for plan in plans)
