@@ -1,8 +1,8 @@
 """One clean log of all events, stored by the day on which they happened.
 
-The register and login logs arrive as one stream.  Each micro-batch is counted down to its
-distinct events and merged into the partitions of the local days it touches; no other day is
-read or written.  A late event thus reaches its own day, and an event that landed twice is one
+The register and login logs arrive as one stream.  Each micro-batch is merged into the
+partitions of the local days it touches; no other day is read or written.  One shuffle brings
+equal events together and keeps the rows of a day in few tasks, which write them as they are.  A late event thus reaches its own day, and an event that landed twice is one
 row with two ``landings``.
 
 A row remembers the last batch that changed it and its values before.  When a batch is replayed
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from dayloom.functions.events import DEFAULT_TZ, local_day
 from dayloom.plans.warehouse import Warehouse
 from dayloom.sources.store import DayTable
-from dayloom.streaming.batches import BatchStore, batch_key, run_until_caught_up
+from dayloom.streaming.batches import batch_key, run_until_caught_up
 
 EVENT = ["source", "local_day", "time", "game_name", "data"]
 EVENTS = T.StructType(
@@ -31,7 +31,8 @@ EVENTS = T.StructType(
         ]
     ]
 )
-_ARRIVED = T.StructType(EVENTS.fields[:7])
+# A day is merged in this many parts, each by one task.
+PARTS_OF_DAY = 16
 
 
 class EventDayLog:
@@ -41,7 +42,6 @@ class EventDayLog:
         root = wh.root.rstrip("/")
         self.tz = tz
         self.table = DayTable(wh.spark, f"{root}/event_day_log", EVENTS, "local_day")
-        self.arrived_root = f"{root}/_stream/event_batches"
         self.checkpoint = ""
 
     def events(self) -> DataFrame:
@@ -50,17 +50,10 @@ class EventDayLog:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the days it touches."""
-        key = batch_key(self.checkpoint, batch_id)
-        counted = batch.groupBy("source", local_day("time", self.tz).alias("local_day"), "time", "game_name", "data").agg(
-            F.min("load_time").alias("first_load_time"), F.count(F.lit(1)).alias("landings")
-        )
-        # Written once, as its days are needed before it is merged.
-        store = BatchStore(self.table.spark, f"{self.arrived_root}/{key}", _ARRIVED)
-        store.write(counted, key)
-        arrived = store.read()
+        arrived = batch.withColumn("local_day", local_day("time", self.tz))
         days = [r[0] for r in arrived.select("local_day").distinct().collect()]
         if days:
-            self.table.replace_days(self._merged(arrived, days, key), days)
+            self.table.replace_days(self._merged(arrived, days, batch_key(self.checkpoint, batch_id)), days, grouped=True)
 
     def _merged(self, arrived: DataFrame, days: list, key: str) -> DataFrame:
         touched = F.coalesce(F.col("local_day").isin([d for d in days if d is not None]), F.lit(None in days))
@@ -74,9 +67,11 @@ class EventDayLog:
         )
         new = arrived.select(
             *EVENT, F.lit(None).cast("timestamp").alias("first_load_time"), F.lit(0).cast("long").alias("landings"),
-            F.lit(None).cast(stored.schema["last"].dataType).alias("last"), F.col("first_load_time").alias("new_load_time"), F.col("landings").alias("new_landings"),
+            F.lit(None).cast(stored.schema["last"].dataType).alias("last"), F.col("load_time").alias("new_load_time"), F.lit(1).cast("long").alias("new_landings"),
         )
-        both = stored.unionByName(new).groupBy(*EVENT).agg(
+        part = F.pmod(F.hash("source", "time", "game_name", "data"), F.lit(PARTS_OF_DAY))
+        placed = stored.unionByName(new).withColumn("part", part).repartition("local_day", "part")
+        both = placed.groupBy("part", *EVENT).agg(
             F.min("first_load_time").alias("load_time_before"), F.sum("landings").alias("landings_before"),
             F.max("last").alias("last"), F.min("new_load_time").alias("new_load_time"), F.sum("new_landings").alias("new_landings"),
         )

@@ -29,3 +29,11 @@ def test_a_replayed_batch_counts_once_and_other_days_stay(spark):
         log.on_batch(late, 1)
         assert state(log) == after | {("login", 1, "a"): (3, 3), ("login", 1, "b"): (1, 6)}
     assert log.table._files(dt.date(2025, 3, 2)) == untouched
+
+
+def test_events_are_shuffled_once_for_a_merge(spark, written_plans):
+    log = EventDayLog(Warehouse(spark, new_work_dir(spark, "event-log-shuffles")))
+    for batch_id in range(2):
+        log.on_batch(spark.createDataFrame([("login", at(1), "g", "a", at(5)), ("login", at(2), "g", None, at(4))], ROWS), batch_id)
+    assert state(log) == {("login", 1, "a"): (2, 5), ("login", 2, None): (2, 4)}
+    assert [plan.count("Exchange") for plan in written_plans["event_day_log"]] == [1, 1]
