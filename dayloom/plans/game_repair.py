@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.events import DEFAULT_TZ
-from dayloom.operators.bitmap import activity_range
 from dayloom.operators.events import login_uids, register_keys
 from dayloom.operators.snapshot import register_range
-from dayloom.plans.user_jobs import MissingInputError, day_list
+from dayloom.plans.user_jobs import MissingInputError, day_list, write_bitmap_days
 from dayloom.plans.warehouse import Warehouse
 from dayloom.sources.store import DayTable, GapError, previous_day
 
@@ -41,11 +40,6 @@ def _state_before(table: DayTable, first: dt.date, previous: DataFrame | None) -
     return rows
 
 
-def _replace_games(table: DayTable, rows: DataFrame, games: list[str], first: dt.date, last: dt.date) -> int:
-    others = table.scan_days(first, last).where(~of_games(games))
-    return table.replace_days(rows.unionByName(others), day_list(first, last))
-
-
 def repair_register_games(
     wh: Warehouse,
     register_log: DataFrame,
@@ -61,7 +55,8 @@ def repair_register_games(
     """
     state = _state_before(wh.snapshot, first, previous).where(of_games(games))
     events = register_keys(register_log.where(of_games(games)), first, last, tz)
-    return _replace_games(wh.snapshot, register_range(state, events, first, last), games, first, last)
+    others = wh.snapshot.scan_days(first, last).where(~of_games(games))
+    return wh.snapshot.replace_days(register_range(state, events, first, last).unionByName(others), day_list(first, last))
 
 
 def repair_activity_games(
@@ -83,4 +78,4 @@ def repair_activity_games(
     state = _state_before(wh.bitmap, first, previous).where(of_games(games))
     seeds = wh.snapshot.scan_where_equal("reg_date", first, last).where(of_games(games))
     active = login_uids(login_log.where(of_games(games)), first, last, tz)
-    return _replace_games(wh.bitmap, activity_range(state, seeds, active, first, last), games, first, last)
+    return write_bitmap_days(wh, state, seeds, active, first, last, keep=~of_games(games))

@@ -226,3 +226,16 @@ def test_repair_changes_the_chosen_game_only(spark, three_days):
         assert day.count() == 10
         assert found["alpha", "u2", "ios", D1] == "101" and found["alpha", "u3", "ios", D2] == "10"
         assert {k[1]: v for k, v in found.items() if k[0] == "beta"} == {"u1": "100", "u2": "100", "u4": "100"}
+
+
+def test_repair_leaves_the_bitmaps_of_a_day_in_place(spark, three_days, written_plans):
+    _, reg, logins = three_days
+    both = reg.union(reg.withColumn("game_name", F.lit("beta")))
+    wh = Warehouse(spark, new_work_dir(spark, "repair-shuffles"))
+    build_register_days(wh, both, D1, D3)
+    build_activity_days(wh, logins.limit(0), D1, D3)
+    before = wh.bitmap.read().where("game_name = 'beta'").collect()
+    written_plans.clear()
+    repair_activity_games(wh, logins, ["alpha"], D2, D3, previous=wh.bitmap.scan_day(D1))
+    assert sorted(wh.bitmap.read().where("game_name = 'beta'").collect(), key=str) == sorted(before, key=str)
+    assert ["Exchange" in plan for plan in written_plans["dwm_full_user_active_bitmap"]] == [False]
